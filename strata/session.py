@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -49,16 +50,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage (dense surrogate keys, stored dimensions,
     streaming state) write below it, so it must be a folder every executor
-    can reach.  It is read from the session and never invented here.
+    can reach.  It is read from the session (``spark.checkpoint.dir``).  Only a
+    single-machine ``local`` session without one gets a fresh private folder;
+    on a cluster a missing setting is an error.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory and spark.sparkContext.master.startswith("local"):
+            directory = tempfile.mkdtemp(prefix="strata-checkpoint-")
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "No checkpoint folder is configured: set spark.checkpoint.dir to a "
-            "shared folder (or call SparkContext.setCheckpointDir) first")
+            "shared folder every executor can reach")
     return directory.rstrip("/")
