@@ -17,14 +17,14 @@ def int_to_date(c: Column, on_invalid: str = "raise") -> Column:
     """
     text = c.cast("string")
     parsed = (F.to_date(text, "yyyyMMdd") if on_invalid == "raise"
-              else F.try_to_date(text, F.lit("yyyyMMdd")))
+              else F.try_to_date(text, "yyyyMMdd"))
     return F.when(c.between(10_000_000, 99_999_999), parsed)
 
 
 def is_valid_int_date(c: Column) -> Column:
     """True when ``c`` is an eight-digit positive integer naming a real day."""
     return (c.between(10_000_000, 99_999_999)
-            & F.try_to_date(c.cast("string"), F.lit("yyyyMMdd")).isNotNull())
+            & F.try_to_date(c.cast("string"), "yyyyMMdd").isNotNull())
 
 
 def null_if_after(c: Column, bound: _dt.date | _dt.datetime) -> Column:

@@ -8,9 +8,9 @@ in the low bits).  Per-partition counts form a table with one row per
 partition, whose running sum gives each partition's offset; that table is
 broadcast (its size is the partition count) and added to the local position.
 
-The numbered rows are checkpointed to the session's checkpoint folder before
-the counts are taken, so the offsets and positions come from the same
-materialised rows even if a stage is recomputed after an executor loss.
+The numbered rows are written to the session's checkpoint folder before the
+counts are taken, so the offsets and positions come from the same stored rows
+even if a stage is recomputed after an executor loss.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.operators.materialize import materialize
 
 _POSITION_BITS = 33
 
@@ -31,12 +31,10 @@ def with_dense_key(df: DataFrame, name: str, order: list[Column],
     rows equal under it are interchangeable copies.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pos", F.monotonically_increasing_id()), name)
     ranged = (ranged
               .withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
               .withColumn("_local", (F.col("_pos") - F.shiftleft(F.col("_part"), _POSITION_BITS)) + 1))

@@ -127,7 +127,8 @@ def sales_hot_keys(sales: DataFrame) -> tuple[list, list]:
             hot_keys(sales, F.col("sls_cust_id")))
 
 
-def _fact_projection(product_cols: list[str], customer_cols: list[str], extra: list[str]) -> list:
+def _fact_projection(product_cols: list, customer_cols: list, extra: list[str],
+                     keep: list[str] = ()) -> list:
     return [
         F.col("sls_ord_num").alias("order_number"),
         *extra,
@@ -137,13 +138,13 @@ def _fact_projection(product_cols: list[str], customer_cols: list[str], extra: l
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        *product_cols, *customer_cols,
+        *product_cols, *customer_cols, *keep,
     ]
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                product_attrs: list[str] = (), customer_attrs: list[str] = (),
-               hot: tuple[list, list] | None = None) -> DataFrame:
+               hot: tuple[list, list] | None = None, keep: list[str] = ()) -> DataFrame:
     """Sales fact: every cleansed order line with its product and customer keys.
 
     ``products`` and ``customers`` are the stored dimensions.  The product
@@ -151,6 +152,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     dimension attributes can ride along the same two lookups
     (``product_attrs``/``customer_attrs``), which is how the denormalised
     reporting table is built without joining the fact a second time.
+    ``keep`` carries order-line columns (such as the natural keys) along.
     """
     hot_products, hot_customers = hot if hot is not None else sales_hot_keys(sales)
     p = products.select(F.col("product_number").alias("_p_number"), "product_key",
@@ -163,19 +165,23 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     return df.select(*_fact_projection(
         [F.col(f"_p_{a}").alias(a) for a in product_attrs],
         [F.col(f"_c_{a}").alias(a) for a in customer_attrs],
-        ["product_key", "customer_key"]))
+        ["product_key", "customer_key"], list(keep)))
 
 
 ENRICHED_PRODUCT = ["product_number", "product_name", "category", "subcategory", "product_line"]
 ENRICHED_CUSTOMER = ["customer_number", "country", "gender", "birthdate"]
 
 
+ENRICHED_COLUMNS = FACT_COLUMNS + ENRICHED_PRODUCT + ENRICHED_CUSTOMER + ["order_year"]
+
+
 def fact_sales_enriched(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                        hot: tuple[list, list] | None = None) -> DataFrame:
+                        hot: tuple[list, list] | None = None, keep: list[str] = ()) -> DataFrame:
     """Denormalised reporting table: the fact with product and customer attributes
     and the order year."""
-    df = fact_sales(sales, products, customers, ENRICHED_PRODUCT, ENRICHED_CUSTOMER, hot)
-    return df.withColumn("order_year", F.year("order_date"))
+    df = fact_sales(sales, products, customers, ENRICHED_PRODUCT, ENRICHED_CUSTOMER, hot, keep)
+    return df.select(*FACT_COLUMNS, *ENRICHED_PRODUCT, *ENRICHED_CUSTOMER,
+                     F.year("order_date").alias("order_year"), *keep)
 
 
 def fact_sales_as_of(sales: DataFrame, history: DataFrame, customers: DataFrame,

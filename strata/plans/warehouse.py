@@ -1,10 +1,10 @@
 """A warehouse over one folder of source extracts.
 
 ``Warehouse`` wires the silver jobs, the stored dimensions and the fact for
-one input folder.  Dimensions are materialised once (their dense keys are
-checkpointed) and reused by every fact and report built from the same
-object, so reports look keys up from stored copies rather than recomputing
-them.
+one input folder.  The dimensions are stored once (below the checkpoint
+folder) and the fact is built from those stored copies, so keys never shift
+between readers.  The denormalised fact is stored too: reports read it, with
+column pruning, instead of repeating the dimension lookups.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators import materialize
 from strata.plans import gold, silver
 from strata.session import LOAD_TIME
 from strata.sources import read_source
@@ -56,28 +57,38 @@ class Warehouse:
     # gold -----------------------------------------------------------------
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(self.customers, self.demographics, self.locations)
+        return materialize(gold.dim_customers(self.customers, self.demographics, self.locations),
+                           "dim_customers")
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.products, self.categories)
+        return materialize(gold.dim_products(self.products, self.categories), "dim_products")
 
     @cached_property
     def dim_products_history(self) -> DataFrame:
-        return gold.dim_products_history(self.products, self.categories)
+        return materialize(gold.dim_products_history(self.products, self.categories),
+                           "dim_products_history")
 
     @cached_property
     def hot_keys(self) -> tuple[list, list]:
         return gold.sales_hot_keys(self.raw("crm_sales_details"))
 
-    @property
-    def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.sales, self.dim_products, self.dim_customers, hot=self.hot_keys)
+    @cached_property
+    def fact_lines(self) -> DataFrame:
+        """The stored denormalised fact, built from the stored dimensions, plus the
+        order lines' natural keys for referential checks."""
+        df = gold.fact_sales_enriched(self.sales, self.dim_products, self.dim_customers,
+                                      hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id"])
+        return materialize(df, "fact_lines")
 
     @property
     def fact_sales_enriched(self) -> DataFrame:
-        return gold.fact_sales_enriched(self.sales, self.dim_products, self.dim_customers,
-                                        hot=self.hot_keys)
+        return self.fact_lines.select(*gold.ENRICHED_COLUMNS)
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        """The sales fact: the stored fact's own columns."""
+        return self.fact_lines.select(*gold.FACT_COLUMNS)
 
     @property
     def fact_sales_as_of(self) -> DataFrame:
