@@ -80,7 +80,7 @@ def late_file_arrivals(w):
 
 
 class IncrementalSalesLoad:
-    """Appends newly delivered sales files to a bronze order-line folder, once each.
+    """Appends newly delivered sales files to an order-line folder, once each.
 
     Layout under ``root``: ``lines/run=<id>/`` holds the rows appended by one
     run and ``log/run=<id>/`` the batches and files that run committed.  A run
@@ -88,12 +88,14 @@ class IncrementalSalesLoad:
     entry (a run stopped half-way) are ignored by readers and their files are
     loaded again by the next run, so stopping and restarting never loses or
     repeats a batch.  A file already in the log is a re-delivery and adds
-    nothing.
+    nothing.  ``derive`` turns the accepted lines of the new batches into the
+    rows to append (by default the typed order lines themselves).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, derive=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.derive = derive or (lambda rows: rows)
 
     def _read(self, part: str) -> DataFrame | None:
         path = f"{self.root}/{part}"
@@ -108,8 +110,8 @@ class IncrementalSalesLoad:
         """Committed (run, batch, file) entries."""
         return self._read("log")
 
-    def loaded(self) -> DataFrame:
-        """All committed order lines."""
+    def loaded(self) -> DataFrame | None:
+        """All committed rows."""
         lines, log = self._read("lines"), self.log()
         if lines is None or log is None:
             return None
@@ -117,7 +119,7 @@ class IncrementalSalesLoad:
         return lines.join(F.broadcast(runs), "run", "left_semi").drop("run")
 
     def run(self, extract_lines: DataFrame, run_id: str | None = None) -> int:
-        """Load every sales batch not yet committed; returns the number of batches loaded."""
+        """Load every sales file not yet committed; returns the number of batches loaded."""
         run_id = run_id or uuid.uuid4().hex
         sales = extract_lines.filter(F.col("file_name").startswith(dv.SALES_PREFIX))
         firsts = dv.first_deliveries(sales).filter(~F.col("redelivery"))
@@ -128,23 +130,16 @@ class IncrementalSalesLoad:
         count = pending.count()
         if count == 0:
             return 0
-        rows = dv.ingest_sales(sales.join(F.broadcast(pending.select("batch_id")), "batch_id", "left_semi")) \
-            if count <= 10_000 else dv.ingest_sales(sales.join(pending.select("batch_id"), "batch_id", "left_semi"))
+        # The pending list is broadcast only while its row count is small.
+        batch_ids = pending.select("batch_id")
+        batch_ids = F.broadcast(batch_ids) if count <= 100_000 else batch_ids
+        rows = self.derive(dv.ingest_sales(sales.join(batch_ids, "batch_id", "left_semi")))
         rows.withColumn("run", F.lit(run_id)).write.partitionBy("run").mode("append").parquet(f"{self.root}/lines")
         (pending.withColumn("run", F.lit(run_id))
          .write.partitionBy("run").mode("append").parquet(f"{self.root}/log"))
         return count
 
 
-@over_folder
-def incremental_sales_load(w):
-    """Order lines appended by the incremental load: each sales file's first delivery, once."""
-    root = f"{checkpoint_root(w.spark)}/strata-incremental/{uuid.uuid4().hex}"
-    loader = IncrementalSalesLoad(w.spark, root)
-    loader.run(w.raw("extract_lines"))
-    return loader.loaded()
-
-
 def first_batch_customers(lines: DataFrame) -> DataFrame:
     """Accepted customer lines of the first delivery of each customer file."""
     batches = dv.first_deliveries(lines.filter(F.col("file_name").startswith(dv.CUSTOMER_PREFIX)))

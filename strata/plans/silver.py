@@ -76,17 +76,18 @@ def silver_products(raw: DataFrame, load_time: _dt.datetime = LOAD_TIME,
 
 def silver_sales(raw: DataFrame, load_time: _dt.datetime = LOAD_TIME,
                  true_ship_date: bool = False, on_invalid_date: str = "raise",
-                 stamp: bool = True) -> DataFrame:
+                 stamp: bool = True, keep: list[str] = ()) -> DataFrame:
     """CRM order lines: integer dates become dates; amount and price are repaired
     from each other's raw values in a single projection.
 
     The source load takes the ship date from the due column; that is kept by
-    default and ``true_ship_date=True`` reads the real ship column.
+    default and ``true_ship_date=True`` reads the real ship column.  ``keep``
+    passes identifying columns (file, line) through in front.
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     ship_source = "sls_ship_dt" if true_ship_date else "sls_due_dt"
     cols = [
-        "sls_ord_num", "sls_prd_key", "sls_cust_id",
+        *keep, "sls_ord_num", "sls_prd_key", "sls_cust_id",
         int_to_date(F.col("sls_order_dt"), on_invalid_date).alias("sls_order_dt"),
         int_to_date(F.col(ship_source), on_invalid_date).alias("sls_ship_dt"),
         int_to_date(F.col("sls_due_dt"), on_invalid_date).alias("sls_due_dt"),
