@@ -26,8 +26,8 @@ class Warehouse:
         self.folder = folder
         self.load_time = load_time
 
-    def raw(self, table: str) -> DataFrame:
-        return read_source(self.spark, self.folder, table)
+    def raw(self, table: str, line_id: bool = False) -> DataFrame:
+        return read_source(self.spark, self.folder, table, line_id)
 
     # silver ---------------------------------------------------------------
     @property
@@ -76,9 +76,12 @@ class Warehouse:
     @cached_property
     def fact_lines(self) -> DataFrame:
         """The stored denormalised fact, built from the stored dimensions, plus the
-        order lines' natural keys for referential checks."""
-        df = gold.fact_sales_enriched(self.sales, self.dim_products, self.dim_customers,
-                                      hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id"])
+        order lines' natural keys (for referential checks) and source-line
+        identity (for repeatable sampling)."""
+        sales = silver.silver_sales(self.raw("crm_sales_details", line_id=True), self.load_time,
+                                    keep=["_line_id"])
+        df = gold.fact_sales_enriched(sales, self.dim_products, self.dim_customers,
+                                      hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
         return materialize(df, "fact_lines")
 
     @property

@@ -18,11 +18,18 @@ def _path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one source table from ``folder`` with its declared columns and types."""
+def read_source(spark: SparkSession, folder: str, table: str, line_id: bool = False) -> DataFrame:
+    """Read one source table from ``folder`` with its declared columns and types.
+
+    ``line_id=True`` adds ``_line_id``, a hash of the file and the row's index
+    in it: a stable identity of each source row, whatever the partitioning.
+    """
     schema = EXTRACT_LINES if table == "extract_lines" else BRONZE[table]
     df = spark.read.parquet(_path(folder, table))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if line_id:
+        cols.append(F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_line_id"))
+    return df.select(*cols)
 
 
 def read_sources(spark: SparkSession, folder: str, tables=None) -> dict[str, DataFrame]:
