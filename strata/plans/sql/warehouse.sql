@@ -114,4 +114,16 @@ fact_sales_enriched AS (
   FROM fact_sales f
   LEFT JOIN dim_products d ON f.product_key = d.product_key
   LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+),
+dim_products_history AS (
+  SELECT CAST(row_number() OVER (ORDER BY product_number NULLS FIRST, valid_from NULLS FIRST, product_id NULLS FIRST,
+              product_key_full NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
+              subcategory NULLS FIRST, maintenance NULLS FIRST, product_cost NULLS FIRST, product_line NULLS FIRST,
+              valid_to NULLS FIRST, is_current NULLS FIRST) AS BIGINT) AS version_key, *
+  FROM (
+    SELECT prd_id AS product_id, prd_key AS product_key_full, sales_prd_key AS product_number,
+           prd_nm AS product_name, cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
+           prd_cost AS product_cost, prd_line AS product_line, prd_start_dt AS valid_from,
+           prd_end_dt AS valid_to, prd_end_dt IS NULL AS is_current
+    FROM categorised_products) versions
 )
