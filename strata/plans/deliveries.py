@@ -140,6 +140,16 @@ class IncrementalSalesLoad:
         return count
 
 
+@over_folder
+def incremental_sales_load(w):
+    """Order lines appended by the incremental load: each sales file's first delivery, once."""
+    root = f"{checkpoint_root(w.spark)}/strata-incremental/{uuid.uuid4().hex}"
+    loader = IncrementalSalesLoad(w.spark, root)
+    loader.run(w.raw("extract_lines"))
+    rows = loader.loaded()
+    return rows if rows is not None else dv.ingest_sales(w.raw("extract_lines").limit(0))
+
+
 def first_batch_customers(lines: DataFrame) -> DataFrame:
     """Accepted customer lines of the first delivery of each customer file."""
     batches = dv.first_deliveries(lines.filter(F.col("file_name").startswith(dv.CUSTOMER_PREFIX)))
