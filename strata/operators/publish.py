@@ -1,7 +1,7 @@
 """Replacing a stored table safely: write a new version, then publish it.
 
 A table is a folder with ``data/version=<v>/`` sub-folders and a
-``published/<v>/`` marker per completed version.  Writers add a new version
+``published/<v>`` marker file per completed version.  Writers add a new version
 and publish it only after the write succeeded; readers read the last
 published version.  A failed or interrupted write therefore leaves the
 previous contents in place, and a rerun replaces rather than appends.
@@ -11,6 +11,7 @@ the jobs.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -33,7 +34,7 @@ class VersionedTable:
         fs, hpath = self._fs(f"{self.path}/published")
         if not fs.exists(hpath):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
 
     def data_path(self, version: str) -> str:
         return f"{self.path}/data/version={version}"
@@ -47,8 +48,10 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.data_path(version))
         rows = int(observation.get["rows"])
-        (self.spark.createDataFrame([(version, rows)], "version string, rows long")
-         .coalesce(1).write.parquet(f"{self.path}/published/{version}"))
+        fs, marker = self._fs(f"{self.path}/published/{version}")
+        stream = fs.create(marker, False)
+        stream.write(json.dumps({"version": version, "rows": rows}).encode())
+        stream.close()
         return rows
 
     def current(self) -> str | None:

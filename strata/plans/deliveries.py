@@ -147,7 +147,7 @@ def incremental_sales_load(w):
     loader = IncrementalSalesLoad(w.spark, root)
     loader.run(w.raw("extract_lines"))
     rows = loader.loaded()
-    return rows if rows is not None else dv.ingest_sales(w.raw("extract_lines").limit(0))
+    return rows if rows is not None else w.spark.createDataFrame([], dv.INGESTED_SALES)
 
 
 def first_batch_customers(lines: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ KINDS = {
     "cust_info": (CUSTOMER_PREFIX, "crm_cust_info"),
 }
 
+# Schema of accepted sales lines: delivery identity, then the order-line columns.
+INGESTED_SALES = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType()),
+     T.StructField("line_no", T.IntegerType())] + BRONZE["crm_sales_details"].fields)
+
 _INTEGER = r"^-?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
