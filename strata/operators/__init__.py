@@ -3,11 +3,11 @@
 from strata.operators.dedup import keep_latest
 from strata.operators.validity import derive_end_dates, current_rows
 from strata.operators.surrogate import with_dense_key, with_ntile
-from strata.operators.lookup import skew_safe_join, hot_keys
+from strata.operators.lookup import HotKeys, skew_safe_join, hot_keys
 from strata.operators.topk import top_k_with_ties
 from strata.operators.materialize import materialize
 
 __all__ = [
     "keep_latest", "derive_end_dates", "current_rows", "with_dense_key", "with_ntile",
-    "skew_safe_join", "hot_keys", "top_k_with_ties", "materialize",
+    "HotKeys", "skew_safe_join", "hot_keys", "top_k_with_ties", "materialize",
 ]

@@ -3,60 +3,93 @@
 A fact joined to a dimension shuffles both on the join key.  A key that holds
 a large share of the fact (a house account, a best-selling product) or a
 NULL key (all NULLs hash alike) would land in one task.  ``skew_safe_join``
-salts those rows over several buckets and replicates the matching dimension
-rows of hot keys into every bucket, so each fact row still meets every
-matching dimension row exactly once.  NULL keys are spread without a
-partner, since they can never match.  When the dimension is small, Spark
-still broadcasts it (its size is checked against the broadcast threshold at
-plan time and again by adaptive execution).
+salts those rows over a number of buckets proportional to their share of
+the rows, and replicates the matching dimension rows of each hot key into
+every one of its buckets, so each fact row still meets every matching
+dimension row exactly once.  NULL keys are spread without a partner, since
+they can never match.  When the dimension is small, Spark still broadcasts
+it (its size is checked against the broadcast threshold at plan time and
+again by adaptive execution), and the salt costs nothing.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass
+class HotKeys:
+    """Keys holding a large share of a table's rows, with their estimated shares."""
+    shares: dict = field(default_factory=dict)
+    null_share: float = 0.0
+
+    def __bool__(self) -> bool:
+        return bool(self.shares) or self.null_share > 0
+
+
 def hot_keys(df: DataFrame, key: Column, share: float = 0.01, sample_fraction: float = 0.02,
-             min_hits: int = 20, seed: int = 17) -> list:
+             min_hits: int = 20, seed: int = 17) -> HotKeys:
     """Keys holding at least ``share`` of the rows, estimated from a sample.
 
-    At most ``1 / share`` keys can qualify, so the returned list is bounded.
-    A miss only costs balance, never correctness.
+    At most ``1 / share`` keys can qualify, so what reaches the driver is
+    bounded.  A miss only costs balance, never correctness.
     """
     sample = df.select(key.alias("_k")).sample(False, sample_fraction, seed)
-    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
     total = sample.count()
+    if total == 0:
+        return HotKeys()
     threshold = max(share * total, min_hits)
-    rows = (counts.filter(F.col("_k").isNotNull() & (F.col("_n") >= threshold))
-            .orderBy(F.col("_n").desc()).limit(int(1 / share) + 1).collect())
-    return [r["_k"] for r in rows]
+    rows = (sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") >= threshold)
+            .orderBy(F.col("_n").desc()).limit(int(1 / share) + 2).collect())
+    hot = HotKeys()
+    for r in rows:
+        if r["_k"] is None:
+            hot.null_share = r["_n"] / total
+        else:
+            hot.shares[r["_k"]] = r["_n"] / total
+    return hot
+
+
+def _buckets(share: float, partitions: int) -> int:
+    """Salt buckets for a key: enough that its rows spread like the others'."""
+    return max(2, min(partitions, math.ceil(share * partitions * 2)))
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                   how: str = "left", condition=None, hot: list | None = None,
-                   buckets: int = 16, seed: int = 29) -> DataFrame:
+                   how: str = "left", condition=None, hot: HotKeys | None = None,
+                   partitions: int | None = None, seed: int = 29) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_key = right_key`` (plus ``condition``).
 
     ``condition(lcol, rcol)`` may add non-equi predicates (for example a
     validity range); ``lcol(name)`` and ``rcol(name)`` address the columns of
-    the left and right input.
-    The output holds the columns of both inputs; their names must not clash.
+    the left and right input.  ``hot`` defaults to a sampled estimate; pass
+    ``HotKeys()`` to salt only NULL keys.  The output holds the columns of
+    both inputs; their names must not clash.
     """
+    spark = left.sparkSession
     if hot is None:
         hot = hot_keys(left, left_key)
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lk, rk = "_join_key_l", "_join_key_r"
     ls, rs = "_join_salt_l", "_join_salt_r"
     l = left.withColumn(lk, left_key)
     r = right.withColumn(rk, right_key).filter(F.col(rk).isNotNull())
-    spread = F.col(lk).isNull()
-    if hot:
-        spread = spread | F.col(lk).isin(hot)
-        replicate = F.when(F.col(rk).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
+    null_buckets = _buckets(max(hot.null_share, 1.0 / p), p)
+    spread = F.when(F.col(lk).isNull(), F.lit(null_buckets))
+    if hot.shares:
+        sizes = F.create_map(*[x for k, s in hot.shares.items() for x in (F.lit(k), F.lit(_buckets(s, p)))])
+        spread = spread.otherwise(F.try_element_at(sizes, F.col(lk)))
+        replicate = F.sequence(F.lit(0), F.try_element_at(sizes, F.col(rk)) - 1)
         r = r.withColumn(rs, F.explode(F.coalesce(replicate, F.array(F.lit(0)))))
     else:
         r = r.withColumn(rs, F.lit(0))
-    l = l.withColumn(ls, F.when(spread, F.floor(F.rand(seed) * buckets).cast("int")).otherwise(F.lit(0)))
+    salt = F.floor(F.rand(seed) * spread).cast("int")
+    l = l.withColumn(ls, F.coalesce(salt, F.lit(0)))
     la, ra = l.alias("_l"), r.alias("_r")
     cond = (F.col(f"_l.{lk}") == F.col(f"_r.{rk}")) & (F.col(f"_l.{ls}") == F.col(f"_r.{rs}"))
     if condition is not None:

@@ -63,7 +63,7 @@ def extract_batch_report(w):
 def late_files(lines: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
     """Deliveries that arrived more than ``max_delay_hours`` after their business day ended."""
     batches = lines.groupBy("batch_id", "file_name").agg(F.min("received_at").alias("received_at"))
-    digits = F.regexp_extract(F.col("file_name"), r"^(?:sales_details_|cust_info_)([0-9]{8})", 1)
+    digits = F.regexp_extract(F.col("file_name"), r"(?:sales_details_|cust_info_)([0-9]{8})", 1)
     file_date = F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
     due_at = F.date_add(F.col("file_date"), 1).cast("timestamp_ntz")
     delay = F.timestamp_diff("MICROSECOND", due_at, F.col("received_at")) / F.lit(3_600_000_000.0)

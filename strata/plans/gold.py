@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.functions.codes import UNKNOWN
-from strata.operators import current_rows, hot_keys, skew_safe_join, with_dense_key
+from strata.operators import HotKeys, current_rows, hot_keys, skew_safe_join, with_dense_key
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name",
                     "martial_status", "gender", "country", "birthdate", "create_date"]
@@ -37,8 +37,8 @@ def integrated_customers(customers: DataFrame, demographics: DataFrame,
     e = demographics.select(F.col("cid").alias("_e_cid"), "bdate", F.col("gen").alias("_e_gen"))
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
     df = skew_safe_join(customers.drop("dwh_create_date"), e,
-                        match_key(F.col("cst_key")), match_key(F.col("_e_cid")), hot=[])
-    df = skew_safe_join(df, loc, match_key(F.col("cst_key")), match_key(F.col("_l_cid")), hot=[])
+                        match_key(F.col("cst_key")), match_key(F.col("_e_cid")), hot=HotKeys())
+    df = skew_safe_join(df, loc, match_key(F.col("cst_key")), match_key(F.col("_l_cid")), hot=HotKeys())
     gender = F.coalesce(F.nullif(F.col("cst_gndr"), F.lit(UNKNOWN)), F.col("_e_gen"), F.lit(UNKNOWN))
     return df.select(
         F.col("cst_id").alias("customer_id"),
@@ -66,7 +66,7 @@ def categorised_products(products: DataFrame, categories: DataFrame) -> DataFram
     """
     k = categories.select(F.col("id").alias("_k_id"), "cat", "subcat", "maintenance")
     return skew_safe_join(products.drop("dwh_create_date"), k,
-                          match_key(F.col("cat_id")), match_key(F.col("_k_id")), hot=[])
+                          match_key(F.col("cat_id")), match_key(F.col("_k_id")), hot=HotKeys())
 
 
 def _product_columns(df: DataFrame) -> list[Column]:
@@ -121,7 +121,7 @@ def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFram
     return with_dense_key(df, "version_key", order)
 
 
-def sales_hot_keys(sales: DataFrame) -> tuple[list, list]:
+def sales_hot_keys(sales: DataFrame) -> tuple[HotKeys, HotKeys]:
     """Hot product numbers and customer ids of the order lines, from one sample each."""
     return (hot_keys(sales, match_key(F.col("sls_prd_key"))),
             hot_keys(sales, F.col("sls_cust_id")))
@@ -144,7 +144,7 @@ def _fact_projection(product_cols: list, customer_cols: list, extra: list[str],
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                product_attrs: list[str] = (), customer_attrs: list[str] = (),
-               hot: tuple[list, list] | None = None, keep: list[str] = ()) -> DataFrame:
+               hot: tuple[HotKeys, HotKeys] | None = None, keep: list[str] = ()) -> DataFrame:
     """Sales fact: every cleansed order line with its product and customer keys.
 
     ``products`` and ``customers`` are the stored dimensions.  The product
@@ -176,7 +176,7 @@ ENRICHED_COLUMNS = FACT_COLUMNS + ENRICHED_PRODUCT + ENRICHED_CUSTOMER + ["order
 
 
 def fact_sales_enriched(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                        hot: tuple[list, list] | None = None, keep: list[str] = ()) -> DataFrame:
+                        hot: tuple[HotKeys, HotKeys] | None = None, keep: list[str] = ()) -> DataFrame:
     """Denormalised reporting table: the fact with product and customer attributes
     and the order year."""
     df = fact_sales(sales, products, customers, ENRICHED_PRODUCT, ENRICHED_CUSTOMER, hot, keep)
@@ -185,7 +185,7 @@ def fact_sales_enriched(sales: DataFrame, products: DataFrame, customers: DataFr
 
 
 def fact_sales_as_of(sales: DataFrame, history: DataFrame, customers: DataFrame,
-                     hot: tuple[list, list] | None = None) -> DataFrame:
+                     hot: tuple[HotKeys, HotKeys] | None = None) -> DataFrame:
     """Sales fact whose product key is the version valid on the order date.
 
     An equi-join on the product number with the validity range as an extra

@@ -70,7 +70,7 @@ class Warehouse:
                            "dim_products_history")
 
     @cached_property
-    def hot_keys(self) -> tuple[list, list]:
+    def hot_keys(self):
         return gold.sales_hot_keys(self.raw("crm_sales_details"))
 
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import (
-    derive_end_dates, keep_latest, skew_safe_join, top_k_with_ties, with_dense_key, with_ntile,
+    HotKeys, derive_end_dates, keep_latest, skew_safe_join, top_k_with_ties, with_dense_key, with_ntile,
 )
 
 
@@ -70,7 +70,7 @@ def test_salted_join_equals_plain_join(spark):
     f = spark.createDataFrame(fact, "id int, k string")
     d = spark.createDataFrame(dim, "dk string, v int")
     key = lambda c: F.upper(F.rtrim(c))
-    got = skew_safe_join(f, d, key(F.col("k")), key(F.col("dk")), hot=["HOT"], buckets=4)
+    got = skew_safe_join(f, d, key(F.col("k")), key(F.col("dk")), hot=HotKeys({"HOT": 0.34}, 0.2), partitions=8)
     plain = f.join(d, key(F.col("k")) == key(F.col("dk")), "left")
     as_rows = lambda df: sorted((r["id"], r["k"], r["dk"], r["v"]) for r in df.collect())
     assert as_rows(got) == as_rows(plain)
