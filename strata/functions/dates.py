@@ -8,23 +8,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    """Year, month and day digits of a ``yyyyMMdd`` integer, by integer arithmetic
+    (several times cheaper than formatting and parsing text)."""
+    year = F.call_function("div", c, F.lit(10_000)).cast("int")
+    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+    return year, month, (c % 100).cast("int")
+
+
+def _try_date(c: Column) -> Column:
+    year, month, day = _parts(c)
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+
+
 def int_to_date(c: Column, on_invalid: str = "raise") -> Column:
     """Read a ``yyyyMMdd`` integer as a date.
 
     NULL, zero, negative and values without exactly eight digits give NULL.
     An eight-digit value that names no calendar day (``20130229``) fails the
-    job by default; ``on_invalid="null"`` turns it into NULL instead.
+    job by default (``make_date`` raises under ANSI mode);
+    ``on_invalid="null"`` turns it into NULL instead.
     """
-    text = c.cast("string")
-    parsed = (F.to_date(text, "yyyyMMdd") if on_invalid == "raise"
-              else F.try_to_date(text, "yyyyMMdd"))
+    parsed = F.make_date(*_parts(c)) if on_invalid == "raise" else _try_date(c)
     return F.when(c.between(10_000_000, 99_999_999), parsed)
 
 
 def is_valid_int_date(c: Column) -> Column:
     """True when ``c`` is an eight-digit positive integer naming a real day."""
-    return (c.between(10_000_000, 99_999_999)
-            & F.try_to_date(c.cast("string"), "yyyyMMdd").isNotNull())
+    return c.between(10_000_000, 99_999_999) & _try_date(c).isNotNull()
 
 
 def null_if_after(c: Column, bound: _dt.date | _dt.datetime) -> Column:
