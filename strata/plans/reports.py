@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_diff, month_start, whole_years
-from strata.operators import top_k_with_ties, with_ntile
+from strata.operators import top_k_with_ties, with_dense_key, with_ntile
 from strata.plans.jobs import over_folder
 from strata.session import REFERENCE_DATE
 
@@ -260,6 +260,20 @@ def product_yoy_performance(w):
                     .when(diff_py == 0, "no change").alias("py_flag")))
 
 
+def dense_rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Dense rank of ``value`` (descending) within each ``group``, without a
+    per-group window: the distinct (group, value) pairs are numbered 1..N in
+    one range-partitioned pass, and each group's first number is subtracted.
+    A group holding most of the rows is spread over many tasks like any other."""
+    pairs = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).distinct()
+    numbered = with_dense_key(pairs, "_n", [F.col("_g").asc_nulls_first(), F.col("_v").desc()])
+    firsts = numbered.groupBy(F.col("_g").alias("_fg")).agg(F.min("_n").alias("_first"))
+    ranks = numbered.join(firsts, F.col("_g").eqNullSafe(F.col("_fg"))).select(
+        "_g", "_v", (F.col("_n") - F.col("_first") + 1).cast("int").alias(name))
+    return (df.join(ranks, F.col(group).eqNullSafe(F.col("_g")) & (F.col(value) == F.col("_v")))
+            .drop("_g", "_v"))
+
+
 @over_folder
 def rank_products_within_category(w):
     """Every current product ranked by revenue within its category, with its share."""
@@ -267,12 +281,15 @@ def rank_products_within_category(w):
               .groupBy("product_key").agg(F.sum("sales_amount").alias("_sales")))
     products = (w.dim_products.select("product_key", "category")
                 .join(totals, "product_key", "left")
-                .withColumn("total_sales", F.coalesce(F.col("_sales"), F.lit(0)).cast("long")))
-    category = Window.partitionBy("category")
-    return products.select(
-        "product_key", "category", "total_sales",
-        F.dense_rank().over(category.orderBy(F.col("total_sales").desc())).cast("int").alias("rank_in_category"),
-        _ratio(F.col("total_sales"), F.sum("total_sales").over(category)).alias("share_of_category"))
+                .select("product_key", "category",
+                        F.coalesce(F.col("_sales"), F.lit(0)).cast("long").alias("total_sales")))
+    category_totals = (products.groupBy(F.col("category").alias("_category"))
+                       .agg(F.sum("total_sales").alias("_category_sales")))
+    ranked = dense_rank_within(products, "category", "total_sales", "rank_in_category")
+    shared = ranked.join(category_totals, F.col("category").eqNullSafe(F.col("_category")))
+    return shared.select(
+        "product_key", "category", "total_sales", "rank_in_category",
+        _ratio(F.col("total_sales"), F.col("_category_sales")).alias("share_of_category"))
 
 
 @over_folder

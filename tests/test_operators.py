@@ -76,3 +76,15 @@ def test_salted_join_equals_plain_join(spark):
     assert as_rows(got) == as_rows(plain)
     detected = skew_safe_join(f, d, key(F.col("k")), key(F.col("dk")))
     assert as_rows(detected) == as_rows(plain)
+
+
+def test_dense_rank_within_groups_matches_window(spark):
+    from strata.plans.reports import dense_rank_within
+    random.seed(11)
+    # Made-up rows: one group holds most rows, a NULL group, repeated values.
+    rows = [(i, random.choice(["big"] * 6 + ["small", None]), random.randint(0, 30)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g string, v long")
+    got = {r["id"]: r["r"] for r in dense_rank_within(df, "g", "v", "r").collect()}
+    want = {r["id"]: r["r"] for r in df.withColumn(
+        "r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect()}
+    assert got == want
