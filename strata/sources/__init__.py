@@ -1,5 +1,7 @@
 """Readers for the raw extracts and delivered files."""
 
-from strata.sources.tables import read_source, read_sources, read_extract
+from strata.sources.tables import (
+    EXTRACT_FILES, TooManyRejects, load_extract, read_extract, read_source, read_sources,
+)
 
-__all__ = ["read_source", "read_sources", "read_extract"]
+__all__ = ["EXTRACT_FILES", "TooManyRejects", "load_extract", "read_extract", "read_source", "read_sources"]

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata.operators.materialize import materialize
 from strata.schemas import BRONZE, EXTRACT_LINES
 
 
@@ -45,7 +47,7 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     empty field is NULL.  Rows that do not fit the schema are kept in
     ``_corrupt_record`` so the caller can count and set them aside.
     """
-    schema = BRONZE[table].add("_corrupt_record", "string")
+    schema = T.StructType(BRONZE[table].fields + [T.StructField("_corrupt_record", T.StringType())])
     return (spark.read.schema(schema)
             .option("header", True)
             .option("quote", "\u0000")
@@ -56,3 +58,35 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")
             .csv(path))
+
+
+# Source file of each extract, as the source systems deliver them.
+EXTRACT_FILES = {
+    "crm_cust_info": "cust_info.csv",
+    "crm_prd_info": "prd_info.csv",
+    "crm_sales_details": "sales_details.csv",
+    "erp_cust_az12": "CUST_AZ12.csv",
+    "erp_loc_a101": "LOC_A101.csv",
+    "erp_px_cat_g1v2": "PX_CAT_G1V2.csv",
+}
+
+
+class TooManyRejects(ValueError):
+    """A CSV extract held more rows that do not fit its schema than allowed."""
+
+
+def load_extract(spark: SparkSession, path: str, table: str, max_errors: int = 10):
+    """Typed rows and rejected lines of one CSV extract.
+
+    All columns are written out once before splitting, because the CSV
+    reader only notices a bad field when that field is read; the split then
+    sees every reject.  More than ``max_errors`` rejects fail the load.
+    Returns ``(rows, rejects)``.
+    """
+    stored = materialize(read_extract(spark, path, table), f"extract-{table}")
+    bad = F.col("_corrupt_record").isNotNull()
+    rejects = stored.filter(bad).select("_corrupt_record")
+    count = rejects.count()
+    if count > max_errors:
+        raise TooManyRejects(f"{table}: {count} rows do not fit the schema (at most {max_errors} allowed)")
+    return stored.filter(~bad).drop("_corrupt_record"), rejects
