@@ -27,10 +27,15 @@ def int_to_date(c: Column, on_invalid: str = "raise") -> Column:
 
     NULL, zero, negative and values without exactly eight digits give NULL.
     An eight-digit value that names no calendar day (``20130229``) fails the
-    job by default (``make_date`` raises under ANSI mode);
-    ``on_invalid="null"`` turns it into NULL instead.
+    job by default (``make_date`` raises under ANSI mode, and a NULL from it
+    raises otherwise); ``on_invalid="null"`` turns it into NULL instead.
     """
-    parsed = F.make_date(*_parts(c)) if on_invalid == "raise" else _try_date(c)
+    if on_invalid == "raise":
+        made = F.make_date(*_parts(c))
+        failed = F.raise_error(F.concat(F.lit("not a calendar date: "), c.cast("string")))
+        parsed = F.when(made.isNull(), failed.cast("date")).otherwise(made)
+    else:
+        parsed = _try_date(c)
     return F.when(c.between(10_000_000, 99_999_999), parsed)
 
 
