@@ -30,27 +30,27 @@ class Warehouse:
         return read_source(self.spark, self.folder, table, line_id)
 
     # silver ---------------------------------------------------------------
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return silver.silver_customers(self.raw("crm_cust_info"), self.load_time)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return silver.silver_products(self.raw("crm_prd_info"), self.load_time)
 
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
         return silver.silver_sales(self.raw("crm_sales_details"), self.load_time)
 
-    @property
+    @cached_property
     def demographics(self) -> DataFrame:
         return silver.silver_demographics(self.raw("erp_cust_az12"), self.load_time)
 
-    @property
+    @cached_property
     def locations(self) -> DataFrame:
         return silver.silver_locations(self.raw("erp_loc_a101"), self.load_time)
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
         return silver.silver_categories(self.raw("erp_px_cat_g1v2"), self.load_time)
 
