@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
+from strata.operators import materialize
 from strata.plans.gold import FACT_COLUMNS
 from strata.plans.jobs import over_folder
 
@@ -98,11 +99,12 @@ def basket_product_pairs(w):
     """Product pairs bought in the same order, for pairs seen in at least five orders.
 
     FP-growth mines the frequent item sets of the order baskets with Spark's
-    parallel implementation (no candidate pairs are generated); pairs and the
-    single-product counts are read off its result.
+    parallel implementation (no candidate pairs are generated); the pairs are
+    read off its result, and the orders holding each product are counted
+    directly from the fact.
     """
-    baskets = (w.fact_sales.filter(F.col("product_key").isNotNull())
-               .groupBy("order_number").agg(F.collect_set("product_key").alias("items")))
+    lines = w.fact_sales.filter(F.col("product_key").isNotNull()).select("order_number", "product_key")
+    baskets = lines.groupBy("order_number").agg(F.collect_set("product_key").alias("items"))
     orders = baskets.count()
     empty = "product_a bigint, product_b bigint, orders_together bigint, orders_a bigint, " \
             "orders_b bigint, confidence_a_to_b double"
@@ -110,13 +112,12 @@ def basket_product_pairs(w):
         return w.spark.createDataFrame([], empty)
     support = (MIN_ORDERS_TOGETHER - 0.5) / orders
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = sets.filter(F.size("items") == 2).select(
+    pairs = materialize(model.freqItemsets.filter(F.size("items") == 2).select(
         F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("orders_together"))
-    a = singles.select(F.col("item").alias("product_a"), F.col("n").alias("orders_a"))
-    b = singles.select(F.col("item").alias("product_b"), F.col("n").alias("orders_b"))
+        F.col("freq").alias("orders_together")), "basket-pairs")
+    per_product = (lines.distinct().groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders")))
+    a = per_product.select(F.col("product_key").alias("product_a"), F.col("_orders").alias("orders_a"))
+    b = per_product.select(F.col("product_key").alias("product_b"), F.col("_orders").alias("orders_b"))
     return (pairs.join(a, "product_a").join(b, "product_b")
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_to_b")))

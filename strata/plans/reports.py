@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import month_diff, month_start, whole_years
 from strata.operators import top_k_with_ties, with_dense_key, with_ntile
+from strata.operators.validity import next_in_order
 from strata.plans.jobs import over_folder
 from strata.session import REFERENCE_DATE
 
@@ -432,3 +433,41 @@ def order_summary(w):
                  F.sum("sales_amount").cast("long").alias("total_sales"),
                  F.sum("quantity").cast("long").alias("total_quantity"),
                  F.countDistinct("product_key").alias("distinct_products")))
+
+
+@over_folder
+def product_cost_history(w):
+    """Cost of every product version next to the cost of the version before it.
+
+    One row per version of the type-2 product dimension; ``previous_cost`` is
+    the cost of the same product number's preceding version (by start), so
+    price-list changes can be tracked across versions.
+    """
+    versions = w.dim_products_history.select("version_key", "product_number", "product_key_full",
+                                             "valid_from", "valid_to", "product_cost")
+    # The preceding version is the successor of each row in descending order.
+    order = [F.col("valid_from").desc_nulls_last(), F.col("version_key").desc()]
+    paired = next_in_order(versions, "product_number", order, F.col("product_cost"), "previous_cost")
+    return paired.select("version_key", "product_number", "product_key_full", "valid_from", "valid_to",
+                         "product_cost", "previous_cost",
+                         (F.col("product_cost") - F.col("previous_cost")).alias("cost_change"))
+
+
+# Order value bands: (label, upper bound exclusive); the last band is open-ended.
+ORDER_VALUE_BANDS = [("under 50", 50), ("50-199", 200), ("200-999", 1000), ("1000 and above", None)]
+
+
+@over_folder
+def order_value_bands(w):
+    """Orders and revenue per band of order value (the order's summed line revenue)."""
+    orders = (w.fact_sales.groupBy("order_number")
+              .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("_value")))
+    value = F.col("_value")
+    band = None
+    for label, upper in ORDER_VALUE_BANDS:
+        if upper is None:
+            band = band.otherwise(F.lit(label))
+        else:
+            band = F.when(value < upper, F.lit(label)) if band is None else band.when(value < upper, F.lit(label))
+    return (orders.groupBy(band.alias("value_band"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("_value").cast("long").alias("total_sales")))
