@@ -58,3 +58,17 @@ def with_ntile(df: DataFrame, name: str, order: list[Column], groups: int) -> Da
     group = (F.when(row <= big, F.floor((row - 1) / (q + 1)) + 1)
              .otherwise(F.lit(r) + F.floor((row - big - 1) / F.lit(max(q, 1))) + 1))
     return numbered.withColumn(name, group.cast("int")).drop("_row")
+
+
+def number_within(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: 1..n within each ``group`` (NULL groups together), following ``order``.
+
+    Like ``row_number() over (partition by group order by ...)`` but without
+    gathering a group into one task: rows are numbered 1..N globally in
+    (group, order) order, and each group's first number is subtracted; the
+    first numbers come from a per-group minimum with map-side combine.
+    """
+    numbered = with_dense_key(df, "_seq", [F.col(group).asc_nulls_first(), *order])
+    firsts = numbered.groupBy(F.col(group).alias("_first_group")).agg(F.min("_seq").alias("_first"))
+    joined = numbered.join(firsts, F.col(group).eqNullSafe(F.col("_first_group")))
+    return joined.select(*df.columns, (F.col("_seq") - F.col("_first") + 1).cast("int").alias(name))

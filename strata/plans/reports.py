@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_diff, month_start, whole_years
-from strata.operators import top_k_with_ties, with_dense_key, with_ntile
+from strata.operators import number_within, top_k_with_ties, with_ntile
 from strata.operators.validity import next_in_order
 from strata.plans.jobs import over_folder
 from strata.session import REFERENCE_DATE
@@ -263,14 +263,11 @@ def product_yoy_performance(w):
 
 def dense_rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Dense rank of ``value`` (descending) within each ``group``, without a
-    per-group window: the distinct (group, value) pairs are numbered 1..N in
-    one range-partitioned pass, and each group's first number is subtracted.
-    A group holding most of the rows is spread over many tasks like any other."""
+    per-group window: the distinct (group, value) pairs are numbered within
+    their group by one range-partitioned pass, so a group holding most of the
+    rows is spread over many tasks like any other."""
     pairs = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).distinct()
-    numbered = with_dense_key(pairs, "_n", [F.col("_g").asc_nulls_first(), F.col("_v").desc()])
-    firsts = numbered.groupBy(F.col("_g").alias("_fg")).agg(F.min("_n").alias("_first"))
-    ranks = numbered.join(firsts, F.col("_g").eqNullSafe(F.col("_fg"))).select(
-        "_g", "_v", (F.col("_n") - F.col("_first") + 1).cast("int").alias(name))
+    ranks = number_within(pairs, "_g", [F.col("_v").desc()], name)
     return (df.join(ranks, F.col(group).eqNullSafe(F.col("_g")) & (F.col(value) == F.col("_v")))
             .drop("_g", "_v"))
 

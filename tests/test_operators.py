@@ -88,3 +88,16 @@ def test_dense_rank_within_groups_matches_window(spark):
     want = {r["id"]: r["r"] for r in df.withColumn(
         "r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect()}
     assert got == want
+
+
+def test_number_within_groups_matches_row_number(spark):
+    from strata.operators import number_within
+    random.seed(13)
+    # Made-up rows: a hot group, a NULL group and ties broken by id.
+    rows = [(i, random.choice(["hot"] * 5 + ["a", None]), random.randint(0, 9)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = {r["id"]: r["n"] for r in number_within(df, "g", order, "n").collect()}
+    want = {r["id"]: r["n"] for r in df.withColumn(
+        "n", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want
