@@ -142,9 +142,22 @@ def _fact_projection(product_cols: list, customer_cols: list, extra: list[str],
     ]
 
 
+class DuplicateLookupKey(ValueError):
+    """A dimension holds a natural key more than once, which would multiply fact rows."""
+
+
+def require_unique(dim: DataFrame, key: Column, what: str) -> None:
+    """Fail when ``key`` occurs in more than one row of ``dim`` (NULL keys never match)."""
+    dupes = (dim.select(key.alias("_k")).filter(F.col("_k").isNotNull())
+             .groupBy("_k").count().filter(F.col("count") > 1).limit(1).collect())
+    if dupes:
+        raise DuplicateLookupKey(f"{what} key {dupes[0]['_k']!r} occurs in several dimension rows")
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                product_attrs: list[str] = (), customer_attrs: list[str] = (),
-               hot: tuple[HotKeys, HotKeys] | None = None, keep: list[str] = ()) -> DataFrame:
+               hot: tuple[HotKeys, HotKeys] | None = None, keep: list[str] = (),
+               unique_lookups: bool = False) -> DataFrame:
     """Sales fact: every cleansed order line with its product and customer keys.
 
     ``products`` and ``customers`` are the stored dimensions.  The product
@@ -153,7 +166,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     (``product_attrs``/``customer_attrs``), which is how the denormalised
     reporting table is built without joining the fact a second time.
     ``keep`` carries order-line columns (such as the natural keys) along.
+    By default a natural key held by several dimension rows multiplies the
+    matching lines, as the source design does; ``unique_lookups=True`` fails
+    instead.
     """
+    if unique_lookups:
+        require_unique(products, match_key(F.col("product_number")), "product")
+        require_unique(customers, F.col("customer_id"), "customer")
     hot_products, hot_customers = hot if hot is not None else sales_hot_keys(sales)
     p = products.select(F.col("product_number").alias("_p_number"), "product_key",
                         *[F.col(c).alias(f"_p_{c}") for c in product_attrs])
