@@ -12,3 +12,44 @@ JOBS = ["ingest_sales_extract", "ingest_customer_extract", "extract_rejects", "e
 def test_delivery_job_matches_sql(spark, mid_dir, name):
     df = getattr(deliveries, name)(spark, mid_dir)
     assert_matches(df, mid_dir, statement(name))
+
+
+def _split_by_arrival(spark, folder):
+    from pyspark.sql import functions as F
+    from strata.sources import read_source
+    lines = read_source(spark, folder, "extract_lines")
+    times = sorted(r[0] for r in lines.select("received_at").distinct().collect())
+    cut = times[len(times) // 2]
+    return lines, lines.filter(F.col("received_at") <= F.lit(cut)), lines.filter(F.col("received_at") > F.lit(cut))
+
+
+def test_incremental_load_resumes_without_loss_or_repeat(spark, mid_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from strata.plans.deliveries import IncrementalSalesLoad
+    from strata.sources import deliveries as dv
+    lines, early, _ = _split_by_arrival(spark, mid_dir)
+    root = str(tmp_path / "incremental")
+    loader = IncrementalSalesLoad(spark, root)
+    assert loader.run(early) > 0
+    # A run stopped after writing its rows but before logging them.
+    (dv.ingest_sales(lines).withColumn("run", F.lit("stopped"))
+     .write.partitionBy("run").mode("append").parquet(f"{root}/lines"))
+    assert loader.run(lines) > 0
+    assert loader.run(lines) == 0
+    assert_matches(loader.loaded(), mid_dir, statement("incremental_sales_load"))
+
+
+def test_stream_restarts_from_its_checkpoint(spark, mid_dir, tmp_path):
+    from strata.streaming.sales import delivered_lines, sales_to_silver_stream
+    from strata.streaming.jobs import SILVER_STREAM_COLUMNS
+    _, early, late = _split_by_arrival(spark, mid_dir)
+    landing = tmp_path / "landing"
+    early.write.parquet(str(landing / "part=1"))
+    root = str(tmp_path / "stream")
+    source = str(landing / "part=*")
+    sales_to_silver_stream(spark, root).start(delivered_lines(spark, source)).awaitTermination()
+    late.write.parquet(str(landing / "part=2"))
+    stream = sales_to_silver_stream(spark, root)
+    stream.start(delivered_lines(spark, source)).awaitTermination()
+    assert_matches(stream.rows().select(*SILVER_STREAM_COLUMNS), mid_dir,
+                   statement("stream_sales_extract_to_silver"))
