@@ -7,6 +7,6 @@ top of those layers.  Every step is a DataFrame transformation, so Catalyst
 plans it and the cluster runs it; nothing is collected to the driver.
 """
 
-from strata.session import build_session, checkpoint_root, LOAD_TIME, REFERENCE_DATE
+from strata.session import build_session, checkpoint_root, LOAD_TIME, REPORT_DATE
 
-__all__ = ["build_session", "checkpoint_root", "LOAD_TIME", "REFERENCE_DATE"]
+__all__ = ["build_session", "checkpoint_root", "LOAD_TIME", "REPORT_DATE"]

@@ -61,7 +61,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def categorised_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product version with its category attributes (unmatched ids keep NULLs).
 
-    The category list is a small reference table; Spark broadcasts it when
+    The category list is a small lookup table; Spark broadcasts it when
     its measured size is under the broadcast threshold and shuffles otherwise.
     """
     k = categories.select(F.col("id").alias("_k_id"), "cat", "subcat", "maintenance")

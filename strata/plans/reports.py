@@ -18,7 +18,7 @@ from strata.functions import month_diff, month_start, whole_years
 from strata.operators import number_within, top_k_with_ties, with_ntile
 from strata.operators.validity import next_in_order
 from strata.plans.jobs import over_folder
-from strata.session import REFERENCE_DATE
+from strata.session import REPORT_DATE
 
 
 def _sum0(c: str) -> Column:
@@ -62,11 +62,11 @@ def _customer_totals(fact: DataFrame) -> DataFrame:
 @over_folder
 def customer_report(w):
     """Per-customer profile: age, orders, revenue, units, products, order span and averages."""
-    ref = F.lit(REFERENCE_DATE)
+    ref = F.lit(REPORT_DATE)
     dim = w.dim_customers.select(
         "customer_key", "customer_number",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
-        whole_years(F.col("birthdate"), REFERENCE_DATE).alias("age"))
+        whole_years(F.col("birthdate"), REPORT_DATE).alias("age"))
     totals = _customer_totals(w.fact_sales)
     lifespan = month_diff(F.col("first_order"), F.col("last_order"))
     return (totals.join(dim, "customer_key", "left")
@@ -110,9 +110,9 @@ def age_band(age: Column) -> Column:
 
 @over_folder
 def sales_by_age_band(w):
-    """Lines, customers and revenue per customer age band on the reference date."""
+    """Lines, customers and revenue per customer age band on the report date."""
     f = w.fact_sales_enriched
-    age = F.when(F.col("customer_key").isNotNull(), whole_years(F.col("birthdate"), REFERENCE_DATE))
+    age = F.when(F.col("customer_key").isNotNull(), whole_years(F.col("birthdate"), REPORT_DATE))
     return (f.groupBy(age_band(age).alias("age_band"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("customer_key").alias("customers"),
@@ -143,7 +143,7 @@ def cohort_retention(w):
 def rfm_scores(w):
     """Recency, frequency and monetary quintile scores per customer."""
     base = (_dated_customer_lines(w).groupBy("customer_key")
-            .agg(F.datediff(F.lit(REFERENCE_DATE), F.max("order_date")).cast("int").alias("recency_days"),
+            .agg(F.datediff(F.lit(REPORT_DATE), F.max("order_date")).cast("int").alias("recency_days"),
                  F.countDistinct("order_number").alias("frequency"),
                  _sum0("sales_amount").alias("monetary")))
     key = F.col("customer_key").asc()
@@ -235,7 +235,7 @@ def product_report(w):
             .select("product_key", "product_name", "category", "subcategory", "product_cost",
                     "orders", "customers", "total_sales", "total_quantity", "first_sale", "last_sale",
                     month_diff(F.col("first_sale"), F.col("last_sale")).cast("int").alias("lifespan_months"),
-                    month_diff(F.col("last_sale"), F.lit(REFERENCE_DATE)).cast("int").alias("recency_months"),
+                    month_diff(F.col("last_sale"), F.lit(REPORT_DATE)).cast("int").alias("recency_months"),
                     _ratio(F.col("total_sales"), F.col("total_quantity")).alias("avg_selling_price"),
                     _ratio(F.col("total_sales"), F.col("orders")).alias("avg_order_revenue")))
 

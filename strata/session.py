@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 # Load time stamped on every silver row, and the day reports measure ages and
 # recency against.  One fixed value keeps reruns identical.
 LOAD_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0)
-REFERENCE_DATE = _dt.date(2025, 1, 1)
+REPORT_DATE = _dt.date(2025, 1, 1)
 
 # Settings the jobs rely on: ANSI arithmetic (overflow and bad casts fail
 # loudly), adaptive execution (runtime coalescing, skew splitting and
