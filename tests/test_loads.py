@@ -75,3 +75,31 @@ def test_refreshed_customer_keys_stay_stable(spark, mid_dir):
     new = sorted(r["customer_key"] for r in rows if r["key_status"] == "new")
     assert new == list(range(old_max + 1, old_max + 1 + len(new)))
     assert {cid for cid, _ in old} <= {r["customer_id"] for r in rows}
+
+
+def test_keys_do_not_depend_on_partitioning(spark, mid_dir):
+    from pyspark.sql import functions as F
+    from strata.operators import with_dense_key
+    from strata.plans.gold import CUSTOMER_COLUMNS, integrated_customers
+    from strata.plans.warehouse import Warehouse
+    w = Warehouse(spark, mid_dir)
+    base = integrated_customers(w.customers, w.demographics, w.locations)
+    order = [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS]
+    a = sorted(repr(tuple(r)) for r in with_dense_key(base, "k", order, partitions=3).collect())
+    b = sorted(repr(tuple(r)) for r in with_dense_key(base.repartition(11), "k", order, partitions=13).collect())
+    assert a == b
+
+
+def test_second_build_changes_nothing(spark, small_dir, tmp_path):
+    root = str(tmp_path / "wh")
+    first = sorted(tuple(r) for r in loads.build_warehouse_at(spark, small_dir, root, "again_").collect())
+    tables = {}
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        tables[name] = sorted(repr(tuple(r)) for r in spark.table(f"again_gold.{name}").collect())
+    second = sorted(tuple(r) for r in loads.build_warehouse_at(spark, small_dir, root, "again_").collect())
+    assert first == second
+    for name, rows in tables.items():
+        assert sorted(repr(tuple(r)) for r in spark.table(f"again_gold.{name}").collect()) == rows
+    for name, key in (("dim_customers", "customer_key"), ("dim_products", "product_key")):
+        keys = sorted(r[0] for r in spark.table(f"again_gold.{name}").select(key).collect())
+        assert keys == list(range(1, len(keys) + 1))
