@@ -60,9 +60,12 @@ def _buckets(share: float, partitions: int) -> int:
     return max(2, min(partitions, math.ceil(share * partitions * 2)))
 
 
+JOIN_KEY, JOIN_SALT = "_join_key_l", "_join_salt_l"
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                    how: str = "left", condition=None, hot: HotKeys | None = None,
-                   partitions: int | None = None, seed: int = 29) -> DataFrame:
+                   partitions: int | None = None, seed: int = 29, keep_salt: bool = False) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_key = right_key`` (plus ``condition``).
 
     ``condition(lcol, rcol)`` may add non-equi predicates (for example a
@@ -70,15 +73,28 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     the left and right input.  ``hot`` defaults to a sampled estimate; pass
     ``HotKeys()`` to salt only NULL keys.  The output holds the columns of
     both inputs; their names must not clash.
+
+    ``keep_salt=True`` keeps the left side's join key and salt columns.  A
+    following join on the same key with ``hot=HotKeys()`` then reuses them,
+    so the joined rows, already partitioned by that key and salt, are not
+    shuffled again.
     """
     spark = left.sparkSession
     if hot is None:
         hot = hot_keys(left, left_key)
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lk, rk = "_join_key_l", "_join_key_r"
-    ls, rs = "_join_salt_l", "_join_salt_r"
-    l = left.withColumn(lk, left_key)
+    lk, rk = JOIN_KEY, "_join_key_r"
+    ls, rs = JOIN_SALT, "_join_salt_r"
+    reuse = lk in left.columns and ls in left.columns and not hot
     r = right.withColumn(rk, right_key).filter(F.col(rk).isNotNull())
+    # The right side's salt must not be a foldable literal: the optimizer would
+    # turn "salt = 0" into a filter and partition by the key alone, sending
+    # every NULL key to one task.
+    unsalted = F.explode(F.array(F.lit(0)))
+    if reuse:
+        r = r.withColumn(rs, unsalted)
+        return _join(left, r, left.columns, right.columns, lk, rk, ls, rs, how, condition, keep_salt)
+    l = left.withColumn(lk, left_key)
     null_buckets = _buckets(max(hot.null_share, 1.0 / p), p)
     spread = F.when(F.col(lk).isNull(), F.lit(null_buckets))
     if hot.shares:
@@ -87,13 +103,20 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         replicate = F.sequence(F.lit(0), F.try_element_at(sizes, F.col(rk)) - 1)
         r = r.withColumn(rs, F.explode(F.coalesce(replicate, F.array(F.lit(0)))))
     else:
-        r = r.withColumn(rs, F.lit(0))
+        r = r.withColumn(rs, unsalted)
     salt = F.floor(F.rand(seed) * spread).cast("int")
     l = l.withColumn(ls, F.coalesce(salt, F.lit(0)))
+    return _join(l, r, left.columns, right.columns, lk, rk, ls, rs, how, condition, keep_salt)
+
+
+def _join(l, r, left_cols, right_cols, lk, rk, ls, rs, how, condition, keep_salt):
     la, ra = l.alias("_l"), r.alias("_r")
     cond = (F.col(f"_l.{lk}") == F.col(f"_r.{rk}")) & (F.col(f"_l.{ls}") == F.col(f"_r.{rs}"))
     if condition is not None:
         cond = cond & condition(lambda c: F.col(f"_l.{c}"), lambda c: F.col(f"_r.{c}"))
     joined = la.join(ra, cond, how)
-    keep = [F.col(f"_l.{c}") for c in left.columns] + [F.col(f"_r.{c}") for c in right.columns]
+    left_keep = [c for c in left_cols if c not in (lk, ls)]
+    keep = [F.col(f"_l.{c}") for c in left_keep] + [F.col(f"_r.{c}") for c in right_cols]
+    if keep_salt:
+        keep += [F.col(f"_l.{lk}"), F.col(f"_l.{ls}")]
     return joined.select(*keep)

@@ -31,13 +31,15 @@ def integrated_customers(customers: DataFrame, demographics: DataFrame,
                          locations: DataFrame) -> DataFrame:
     """CRM customers with ERP birth date, fallback gender and country (no key yet).
 
-    Both ERP joins are customer-sized on each side, so they shuffle; NULL
+    Both ERP joins are customer-sized on each side, so they shuffle; the
+    second reuses the first one's partitioning of the customers.  NULL
     customer numbers are spread over tasks instead of piling into one.
     """
     e = demographics.select(F.col("cid").alias("_e_cid"), "bdate", F.col("gen").alias("_e_gen"))
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
     df = skew_safe_join(customers.drop("dwh_create_date"), e,
-                        match_key(F.col("cst_key")), match_key(F.col("_e_cid")), hot=HotKeys())
+                        match_key(F.col("cst_key")), match_key(F.col("_e_cid")), hot=HotKeys(), keep_salt=True)
+    # Same key and salt: the second lookup reuses the first one's partitioning.
     df = skew_safe_join(df, loc, match_key(F.col("cst_key")), match_key(F.col("_l_cid")), hot=HotKeys())
     gender = F.coalesce(F.nullif(F.col("cst_gndr"), F.lit(UNKNOWN)), F.col("_e_gen"), F.lit(UNKNOWN))
     return df.select(

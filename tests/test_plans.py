@@ -44,3 +44,19 @@ def test_unique_lookups_fail_on_duplicate_keys(spark):
     sales = spark.createDataFrame([("SO1", "A-1", 10)], "sls_ord_num string, sls_prd_key string, sls_cust_id long")
     with pytest.raises(gold.DuplicateLookupKey):
         gold.fact_sales(sales, products, customers, unique_lookups=True)
+
+
+def test_lookups_spread_null_keys_and_share_partitioning(spark, mid_dir):
+    from strata.plans.warehouse import Warehouse
+    w = Warehouse(spark, mid_dir)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = gold.integrated_customers(w.customers, w.demographics, w.locations)
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert len(joins) == 2 and all("_join_salt_l" in line for line in joins)
+    executed = df._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning(_join_key_l") <= 1
