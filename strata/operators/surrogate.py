@@ -24,11 +24,12 @@ _POSITION_BITS = 33
 
 
 def with_dense_key(df: DataFrame, name: str, order: list[Column],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, keep_part: bool = False) -> DataFrame:
     """Add ``name``: 1..N without gaps, following ``order``.
 
     ``order`` should be total (tie-break on every column that can differ);
-    rows equal under it are interchangeable copies.
+    rows equal under it are interchangeable copies.  ``keep_part=True`` also
+    keeps ``_part``, the range partition each row was numbered in.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -43,7 +44,7 @@ def with_dense_key(df: DataFrame, name: str, order: list[Column],
                .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
                .select("_part", "_offset"))
     numbered = ranged.join(F.broadcast(offsets), "_part")
-    cols = [c for c in df.columns]
+    cols = list(df.columns) + (["_part"] if keep_part else [])
     return numbered.select((F.col("_offset") + F.col("_local")).cast("long").alias(name), *cols)
 
 
@@ -65,10 +66,17 @@ def number_within(df: DataFrame, group: str, order: list[Column], name: str) ->
 
     Like ``row_number() over (partition by group order by ...)`` but without
     gathering a group into one task: rows are numbered 1..N globally in
-    (group, order) order, and each group's first number is subtracted; the
-    first numbers come from a per-group minimum with map-side combine.
+    (group, order) order, and each group's first number is subtracted.  A
+    group's rows are contiguous in that order, so they span one or more
+    range partitions; the first numbers are found per (partition, group) and
+    joined back on (partition, group), which splits a group holding most of
+    the rows (or the NULL group) over all the partitions it spans.
     """
-    numbered = with_dense_key(df, "_seq", [F.col(group).asc_nulls_first(), *order])
-    firsts = numbered.groupBy(F.col(group).alias("_first_group")).agg(F.min("_seq").alias("_first"))
-    joined = numbered.join(firsts, F.col(group).eqNullSafe(F.col("_first_group")))
+    g = F.col(group)
+    numbered = with_dense_key(df, "_seq", [g.asc_nulls_first(), *order], keep_part=True)
+    local = numbered.groupBy("_part", g.alias("_lg")).agg(F.min("_seq").alias("_local_first"))
+    firsts = local.groupBy(F.col("_lg").alias("_fg")).agg(F.min("_local_first").alias("_first"))
+    lookup = (local.join(firsts, F.col("_lg").eqNullSafe(F.col("_fg")))
+              .select(F.col("_part").alias("_lp"), "_lg", "_first"))
+    joined = numbered.join(lookup, (F.col("_part") == F.col("_lp")) & g.eqNullSafe(F.col("_lg")))
     return joined.select(*df.columns, (F.col("_seq") - F.col("_first") + 1).cast("int").alias(name))

@@ -267,8 +267,8 @@ def dense_rank_within(df: DataFrame, group: str, value: str, name: str) -> DataF
     their group by one range-partitioned pass, so a group holding most of the
     rows is spread over many tasks like any other."""
     pairs = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).distinct()
-    ranks = number_within(pairs, "_g", [F.col("_v").desc()], name)
-    return (df.join(ranks, F.col(group).eqNullSafe(F.col("_g")) & (F.col(value) == F.col("_v")))
+    ranks = number_within(pairs, "_g", [F.col("_v").desc_nulls_last()], name)
+    return (df.join(ranks, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")), "left")
             .drop("_g", "_v"))
 
 
