@@ -31,14 +31,37 @@ class HotKeys:
         return bool(self.shares) or self.null_share > 0
 
 
-def hot_keys(df: DataFrame, key: Column, share: float = 0.01, sample_fraction: float = 0.02,
+# Rows to sample when looking for hot keys: a key holding 1% of the rows is
+# then seen about 20,000 times, whatever the size of the table.
+SAMPLE_ROWS = 2_000_000
+
+
+def _estimated_rows(df: DataFrame) -> int | None:
+    """Row estimate from the optimizer's statistics (file sizes for scans)."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        rows = stats.rowCount()
+        if rows.isDefined():
+            return int(rows.get().toString())
+        width = max(1, sum(f.dataType.defaultSize() for f in df.schema.fields))
+        return int(stats.sizeInBytes().toString()) // width
+    except Exception:
+        return None
+
+
+def hot_keys(df: DataFrame, key: Column, share: float = 0.01, sample_fraction: float | None = None,
              min_hits: int = 20, seed: int = 17) -> HotKeys:
     """Keys holding at least ``share`` of the rows, estimated from a sample.
 
-    At most ``1 / share`` keys can qualify, so what reaches the driver is
-    bounded.  A miss only costs balance, never correctness.
+    The sample holds about ``SAMPLE_ROWS`` rows (2% of small tables).  At most
+    ``1 / share`` keys can qualify, so what reaches the driver is bounded.  A
+    miss only costs balance, never correctness.
     """
-    sample = df.select(key.alias("_k")).sample(False, sample_fraction, seed)
+    keys = df.select(key.alias("_k"))
+    if sample_fraction is None:
+        rows = _estimated_rows(keys)
+        sample_fraction = 0.02 if not rows else min(0.02, max(SAMPLE_ROWS / rows, 1e-6))
+    sample = keys.sample(False, sample_fraction, seed)
     total = sample.count()
     if total == 0:
         return HotKeys()

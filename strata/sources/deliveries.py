@@ -11,7 +11,7 @@ type; an empty field is NULL.  Rejected lines keep their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,12 +125,16 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Batch ids that are the first delivery of their file (by arrival, then batch id).
+    """One row per batch with ``redelivery``: false only for the first delivery of
+    its file (by arrival, then batch id).
 
-    One row per batch; the window spans the deliveries of one file name,
-    a handful at most.
+    The first delivery per file name is an aggregate (minimum of arrival and
+    batch id), combined map-side, so a file delivered many times costs no
+    more than its number of batches.
     """
     batches = lines.groupBy("batch_id", "file_name").agg(F.min("received_at").alias("received_at"))
-    order = Window.partitionBy("file_name").orderBy(F.col("received_at").asc_nulls_last(), "batch_id")
-    return (batches.withColumn("_n", F.row_number().over(order))
-            .withColumn("redelivery", F.col("_n") > 1).drop("_n"))
+    firsts = (batches.groupBy(F.col("file_name").alias("_file"))
+              .agg(F.min(F.struct("received_at", "batch_id")).alias("_first")))
+    joined = batches.join(firsts, F.col("file_name").eqNullSafe(F.col("_file")))
+    return joined.select("batch_id", "file_name", "received_at",
+                         (F.col("batch_id") != F.col("_first.batch_id")).alias("redelivery"))
