@@ -36,15 +36,20 @@ class HotKeys:
 SAMPLE_ROWS = 2_000_000
 
 
+# Bytes per value the optimizer assumes for common column types.
+_WIDTHS = {"string": 20, "long": 8, "integer": 4, "date": 4, "timestamp": 8, "timestamp_ntz": 8,
+           "double": 8, "boolean": 1}
+
+
 def _estimated_rows(df: DataFrame) -> int | None:
     """Row estimate from the optimizer's statistics (file sizes for scans)."""
     try:
         stats = df._jdf.queryExecution().optimizedPlan().stats()
         rows = stats.rowCount()
         if rows.isDefined():
-            return int(rows.get().toString())
-        width = max(1, sum(f.dataType.defaultSize() for f in df.schema.fields))
-        return int(stats.sizeInBytes().toString()) // width
+            return int(str(rows.get()))
+        width = max(1, sum(_WIDTHS.get(f.dataType.typeName(), 8) for f in df.schema.fields))
+        return int(str(stats.sizeInBytes())) // width
     except Exception:
         return None
 
