@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.surrogate import with_dense_key
+from strata.operators.surrogate import fits_one_task, with_dense_key
 
 
 def next_in_order(df: DataFrame, key: str, order: list[Column], value: Column, name: str) -> DataFrame:
@@ -17,8 +17,12 @@ def next_in_order(df: DataFrame, key: str, order: list[Column], value: Column, n
     in (key, order) order by range partitioning, and each row is joined to
     the row numbered one higher, which is its successor when it has the same
     key.  That join is on a unique number, so it spreads evenly however many
-    rows one key (or the NULL key) holds.
+    rows one key (or the NULL key) holds.  Inputs whose size bound is under
+    the broadcast threshold use the window directly.
     """
+    if fits_one_task(df):
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(name, F.lead(value).over(w))
     numbered = with_dense_key(df.withColumn("_value", value), "_seq",
                               [F.col(key).asc_nulls_first(), *order])
     successors = numbered.select(F.col(key).alias("_next_key"), (F.col("_seq") - 1).alias("_next_of"),
