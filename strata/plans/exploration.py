@@ -104,14 +104,21 @@ def basket_product_pairs(w):
     directly from the fact.
     """
     lines = w.fact_sales.filter(F.col("product_key").isNotNull()).select("order_number", "product_key")
-    baskets = lines.groupBy("order_number").agg(F.collect_set("product_key").alias("items"))
+    # Orders with a single product cannot hold a pair; only the others are mined.
+    # The baskets are stored once: FP-growth reads them several times.
+    baskets = materialize(lines.groupBy("order_number").agg(F.collect_set("product_key").alias("items"))
+                          .filter(F.size("items") >= 2), "baskets")
     orders = baskets.count()
     empty = "product_a bigint, product_b bigint, orders_together bigint, orders_a bigint, " \
             "orders_b bigint, confidence_a_to_b double"
     if orders < MIN_ORDERS_TOGETHER:
         return w.spark.createDataFrame([], empty)
     support = (MIN_ORDERS_TOGETHER - 0.5) / orders
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
+    # Mine the conditional trees over as many tasks as a shuffle has, not over
+    # however few partitions the baskets were coalesced into.
+    parts = int(w.spark.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0,
+                     numPartitions=parts).fit(baskets)
     pairs = materialize(model.freqItemsets.filter(F.size("items") == 2).select(
         F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
         F.col("freq").alias("orders_together")), "basket-pairs")
