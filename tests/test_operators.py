@@ -113,3 +113,15 @@ def test_number_within_groups_matches_row_number(spark, method):
     want = {r["id"]: r["n"] for r in df.withColumn(
         "n", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_hot_keys_found_and_salted_in_proportion(spark):
+    from strata.operators.lookup import _buckets, hot_keys
+    # Made-up keys: one holds a third of the rows, NULL a sixth, the rest are spread thin.
+    rows = [("HOT",) if i % 3 == 0 else ((None,) if i % 6 == 1 else (f"k{i % 5000}",)) for i in range(60000)]
+    df = spark.createDataFrame(rows, "k string")
+    hot = hot_keys(df, F.col("k"), sample_fraction=0.2)
+    assert set(hot.shares) == {"HOT"}
+    assert abs(hot.shares["HOT"] - 1 / 3) < 0.03 and abs(hot.null_share - 1 / 6) < 0.03
+    assert _buckets(hot.shares["HOT"], 1000) >= 600
+    assert _buckets(0.0001, 1000) == 2
