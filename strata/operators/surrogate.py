@@ -30,10 +30,10 @@ def fits_one_task(df: DataFrame) -> bool:
     Small inputs are then numbered in one task, which beats the extra jobs
     of the distributed method; anything larger takes the distributed path.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").rstrip("bB") or -1)
-    if threshold <= 0:
-        return False
     try:
+        threshold = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+        if threshold <= 0:
+            return False
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return False
