@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.materialize import spread_over_cores
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -39,10 +41,16 @@ class VersionedTable:
     def data_path(self, version: str) -> str:
         return f"{self.path}/data/version={version}"
 
-    def publish(self, df: DataFrame, partition_by: list[str] = ()) -> int:
-        """Write ``df`` as a new version and publish it; returns the rows written."""
+    def publish(self, df: DataFrame, partition_by: list[str] = (), spread: bool = False) -> int:
+        """Write ``df`` as a new version and publish it; returns the rows written.
+
+        ``spread=True`` spreads a table held in few partitions over the
+        cluster's cores first, for tables that many readers scan.
+        """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         observation = Observation(f"rows-{version}")
+        if spread:
+            df = spread_over_cores(df)
         writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -82,7 +82,7 @@ class Warehouse:
                                     keep=["_line_id"])
         df = gold.fact_sales_enriched(sales, self.dim_products, self.dim_customers,
                                       hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
-        return materialize(df, "fact_lines")
+        return materialize(df, "fact_lines", spread=True)
 
     @property
     def fact_sales_enriched(self) -> DataFrame:
