@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_diff, month_start, whole_years
-from strata.operators import number_within, top_k_with_ties, with_ntile
+from strata.operators import number_within, skew_safe_join, top_k_with_ties, with_ntile
 from strata.operators.validity import next_in_order
 from strata.plans.jobs import over_folder
 from strata.session import REPORT_DATE
@@ -268,8 +268,13 @@ def dense_rank_within(df: DataFrame, group: str, value: str, name: str) -> DataF
     rows is spread over many tasks like any other."""
     pairs = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).distinct()
     ranks = number_within(pairs, "_g", [F.col("_v").desc_nulls_last()], name)
-    return (df.join(ranks, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")), "left")
-            .drop("_g", "_v"))
+    # Rows meet their rank through a salted join on a hash of the pair (the
+    # pair itself is compared exactly), so a pair shared by a large share of
+    # the rows is split over several tasks.
+    same_pair = lambda lcol, rcol: lcol(group).eqNullSafe(rcol("_g")) & lcol(value).eqNullSafe(rcol("_v"))
+    joined = skew_safe_join(df, ranks, F.xxhash64(F.col(group), F.col(value)),
+                            F.xxhash64(F.col("_g"), F.col("_v")), condition=same_pair)
+    return joined.drop("_g", "_v")
 
 
 @over_folder
