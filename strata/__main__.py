@@ -1,9 +1,12 @@
 """Command line: build the warehouse or run one job and write its result.
 
-    spark-submit -m strata build --sources <folder> --root <folder> [--csv]
-    spark-submit -m strata run <job> --sources <folder> --out <folder>
+    python -m strata build --sources <folder> --root <folder> [--csv]
+    python -m strata run <job> --sources <folder> --out <folder>
     python -m strata list
 
+On a cluster, submit ``strata/__main__.py`` with the package zipped in
+``--py-files``.
+
 ``build`` loads bronze, silver and gold below ``--root`` and prints the gold
 row counts.  ``run`` writes the job's result as Parquet to ``--out`` (a new
 folder).  The session's ``spark.checkpoint.dir`` must name a shared folder on
