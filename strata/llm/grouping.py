@@ -47,6 +47,27 @@ def with_columns_from(df: DataFrame, text: str, schema: str, start: Callable[[],
     return df.mapInArrow(run, StructType([*kept, *added.fields]))
 
 
+FILTER_WORDS = 1 << 17  # 64-bit words of a membership filter: at most a few MB, whatever the input
+
+
+def likely_members(df: DataFrame, value: Column, members: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose long ``value`` may be among the one column of ``members``; none of those is lost.
+
+    The members' hashes are set in a bitmap of fixed size, which is broadcast, so that a following join
+    shuffles few rows without a partner.  A full bitmap only stops saving work.
+    """
+    def place(x: Column) -> tuple[Column, Column]:
+        spread = F.xxhash64(x)
+        return F.pmod(spread, F.lit(FILTER_WORDS)), F.pmod(F.shiftright(spread, 20), F.lit(64)).cast("int")
+
+    word, bit = place(F.col(members.columns[0]))
+    bitmap = (members.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word")
+              .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")))
+    word, bit = place(value)
+    return (df.withColumns({"_at": word, "_bit": bit}).join(F.broadcast(bitmap), F.col("_at") == F.col("_word"))
+            .filter(F.expr("(_bits & shiftleft(1L, _bit)) <> 0")).select(*df.columns))
+
+
 def in_tiles(df: DataFrame, group: str, weight: Column, row_hash: Column, capacity: int) -> DataFrame:
     """Split heavy groups so that any two of their rows still meet in one task.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.grouping import connected_components, in_tiles, map_tasks, with_columns_from
+from strata.llm.grouping import connected_components, in_tiles, likely_members, map_tasks, with_columns_from
 from strata.operators.materialize import materialize
 
 MISS = 1e-9
@@ -145,9 +145,10 @@ def _maybe_alike(sketches: DataFrame) -> DataFrame:
     classes gives m - 1 edges.
     """
     keys = sketches.filter("bands IS NOT NULL").select("class", F.explode("bands").alias("band"))
-    shared = (keys.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-              .filter("least < most").select("band", "least"))
-    return connected_components(keys.join(shared, "band").select(F.col("class").alias("a"), F.col("least").alias("b")))
+    shared = materialize(keys.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+                         .filter("least < most").select("band", "least"), "jaccard-bands")
+    sharing = likely_members(keys, F.col("band"), shared.select("band"))
+    return connected_components(sharing.join(shared, "band").select(F.col("class").alias("a"), F.col("least").alias("b")))
 
 
 def link_tile(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -213,6 +214,7 @@ def _true_links(texts: DataFrame, sketches: DataFrame, neighbours: DataFrame, ho
         sets = [np.frombuffer(x, np.uint64) for x in tile["shingles"]]
         return pd.DataFrame(link_tile(tile["class"].to_numpy(), sets, how.percent), columns=["a", "b"])
 
+    texts = likely_members(texts, F.col("_hash"), tiled.select("_wanted"))
     rows = texts.join(tiled, (F.col("_hash") == F.col("_wanted")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     shingled = with_columns_from(rows.select("task", "class", "_text"), "_text", "shingles binary", start)
     return map_tasks(shingled, link, "a long, b long")
