@@ -26,8 +26,8 @@ from strata.operators.materialize import materialize
 
 MISS = 1e-9
 BAND_HASHES = 5
-TILE_SHINGLES = 4_000_000  # 32 MB of hashes in a tile
-BLOCK_BYTES = 1 << 21  # text handled at once
+TILE_SHINGLES = 2_000_000  # 16 MB of hashes in a tile
+BLOCK_BYTES = 1 << 19  # text handled at once
 _POWER = 0x5851F42D4C957F2D
 _powers: dict[str, np.ndarray] = {}
 
