@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from strata.operators.materialize import materialize
 
 
+SLICE_ROWS = 2048  # texts that a Python worker holds as strings at once
+
+
 def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` (all, if it has fewer), chosen by the hash of ``key``.
 
@@ -39,7 +42,7 @@ def with_columns_from(df: DataFrame, text: str, schema: str, start: Callable[[],
         from pyspark.sql.pandas.types import to_arrow_schema
 
         compute, types = start(), to_arrow_schema(added).types
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             made = compute(batch.column(text).to_pylist())
             made = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, types)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + made, names + added.names)

@@ -118,10 +118,12 @@ def _signatures(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndar
 
 
 def _sketch(docs: DataFrame, how: Similarity) -> DataFrame:
-    """Add ``n_shingles``, ``class`` and ``bands`` (once per class and batch) in place of ``_text``."""
+    """Add ``n_shingles``, ``class`` and ``bands`` (once per class and partition) in place of ``_text``."""
     def start():
+        seen = set()
+
         def of_batch(texts: list) -> list:
-            counts, classes, bands, seen = [], [], [], set()
+            counts, classes, bands = [], [], []
             for sets in _in_blocks(texts, how.words):
                 full = [s for s in sets if len(s)]
                 ids, keys = _signatures(full, how.bands) if full else ((), ())

@@ -28,7 +28,7 @@ _NAMES = sorted(set(SCRIPTS.values()))
 _STARTS = np.array(sorted(SCRIPTS))
 _SCRIPT_OF_RANGE = np.array([_NAMES.index(SCRIPTS[s]) for s in sorted(SCRIPTS)])
 BUCKETS = 1 << 17  # hashed trigrams
-BLOCK_CHARS = 1 << 19  # characters handled at once
+BLOCK_CHARS = 1 << 20  # characters handled at once
 _letters: list[np.ndarray] = []
 
 
