@@ -80,16 +80,14 @@ def late_file_arrivals(w):
 
 
 class IncrementalSalesLoad:
-    """Appends newly delivered sales files to an order-line folder, once each.
-
-    Layout under ``root``: ``lines/run=<id>/`` holds the rows appended by one
-    run and ``log/run=<id>/`` the batches and files that run committed.  A run
-    writes its rows first and its log entry last; rows of a run without a log
-    entry (a run stopped half-way) are ignored by readers and their files are
-    loaded again by the next run, so stopping and restarting never loses or
-    repeats a batch.  A file already in the log is a re-delivery and adds
-    nothing.  ``derive`` turns the accepted lines of the new batches into the
-    rows to append (by default the typed order lines themselves).
+    """Appends newly delivered sales lines to an order-line folder, once each.
+
+    Layout under ``root``: ``lines/run=<id>/`` holds the rows appended by one run, ``taken/run=<id>/`` the
+    delivered lines it took and ``committed/<id>`` is an empty file made last.  Folders of a run without
+    that file (a run stopped half-way) are ignored, and the next run takes its lines again.  A delivery
+    may be spread over several runs: each takes the lines not taken before.  Lines of a file that an
+    earlier delivery brought are a re-delivery and add nothing.  ``derive`` turns the accepted new lines into
+    the rows to append (by default the typed order lines themselves).
     """
 
     def __init__(self, spark: SparkSession, root: str, derive=None):
@@ -97,46 +95,47 @@ class IncrementalSalesLoad:
         self.root = root.rstrip("/")
         self.derive = derive or (lambda rows: rows)
 
+    def _path(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def committed(self) -> list[str]:
+        """Ids of the finished runs."""
+        fs, path = self._path(f"{self.root}/committed")
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
     def _read(self, part: str) -> DataFrame | None:
-        path = f"{self.root}/{part}"
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return None
-        return self.spark.read.parquet(path)
-
-    def log(self) -> DataFrame | None:
-        """Committed (run, batch, file) entries."""
-        return self._read("log")
+        runs = self.committed()
+        return self.spark.read.parquet(*[f"{self.root}/{part}/run={run}" for run in runs]) if runs else None
 
     def loaded(self) -> DataFrame | None:
         """All committed rows."""
-        lines, log = self._read("lines"), self.log()
-        if lines is None or log is None:
-            return None
-        runs = log.select("run").distinct()
-        return lines.join(F.broadcast(runs), "run", "left_semi").drop("run")
+        return self._read("lines")
 
     def run(self, extract_lines: DataFrame, run_id: str | None = None) -> int:
-        """Load every sales file not yet committed; returns the number of batches loaded."""
+        """Load every sales line not yet taken; returns the number of batches that had any."""
         run_id = run_id or uuid.uuid4().hex
         sales = extract_lines.filter(F.col("file_name").startswith(dv.SALES_PREFIX))
-        firsts = dv.first_deliveries(sales).filter(~F.col("redelivery"))
-        log = self.log()
-        if log is not None:
-            firsts = firsts.join(log.select("file_name"), "file_name", "left_anti")
-        pending = materialize(firsts.select("batch_id", "file_name", "received_at"), "pending-batches")
-        count = pending.count()
-        if count == 0:
-            return 0
-        # The pending list is broadcast only while its row count is small.
-        batch_ids = pending.select("batch_id")
-        batch_ids = F.broadcast(batch_ids) if count <= 100_000 else batch_ids
-        rows = self.derive(dv.ingest_sales(sales.join(batch_ids, "batch_id", "left_semi")))
-        rows.withColumn("run", F.lit(run_id)).write.partitionBy("run").mode("append").parquet(f"{self.root}/lines")
-        (pending.withColumn("run", F.lit(run_id))
-         .write.partitionBy("run").mode("append").parquet(f"{self.root}/log"))
+        batches = dv.first_deliveries(sales)
+        wanted = ~F.col("redelivery")
+        taken = self._read("taken")
+        if taken is not None:
+            owners = taken.groupBy(F.col("file_name").alias("_file")).agg(F.min("batch_id").alias("_owner"))
+            batches = batches.join(owners, F.col("file_name") == F.col("_file"), "left")
+            wanted = F.coalesce(F.col("batch_id") == F.col("_owner"), wanted)
+        new = (sales.select("batch_id", "file_name", "line_no")
+               .join(batches.filter(wanted).select("batch_id", "file_name"), ["batch_id", "file_name"], "left_semi"))
+        if taken is not None:
+            new = new.join(taken, ["batch_id", "line_no"], "left_anti")
+        folder = f"{self.root}/taken/run={run_id}"
+        new.select("batch_id", "file_name", "line_no").write.parquet(folder)
+        new = self.spark.read.parquet(folder)
+        count = new.select("batch_id").distinct().count()
+        if count:
+            rows = self.derive(dv.ingest_sales(sales.join(new, ["batch_id", "line_no"], "left_semi")))
+            rows.write.parquet(f"{self.root}/lines/run={run_id}")
+            fs, marker = self._path(f"{self.root}/committed/{run_id}")
+            fs.create(marker, False).close()
         return count
 
 

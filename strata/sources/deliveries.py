@@ -31,8 +31,8 @@ INGESTED_SALES = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType()),
      T.StructField("line_no", T.IntegerType())] + BRONZE["crm_sales_details"].fields)
 
-_INTEGER = r"^-?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def clean_line(line: Column) -> Column:

@@ -53,3 +53,26 @@ def test_stream_restarts_from_its_checkpoint(spark, mid_dir, tmp_path):
     stream.start(delivered_lines(spark, source)).awaitTermination()
     assert_matches(stream.rows().select(*SILVER_STREAM_COLUMNS), mid_dir,
                    statement("stream_sales_extract_to_silver"))
+
+
+def test_delivery_spread_over_runs_is_complete(spark, tmp_path):
+    from strata.plans.deliveries import IncrementalSalesLoad
+    # Made-up order lines: one delivery in two parts, then the same file delivered again.
+    def part(batch, numbers):
+        return spark.createDataFrame([(batch, "sales_details_20250101_01.csv", n, f"SO{n},P,1,20250101,20250102,20250103,5,1,5\r")
+                                      for n in numbers], "batch_id long, file_name string, line_no int, line string").selectExpr(
+            "*", f"timestamp_ntz'2025-01-0{batch} 00:00:00' AS received_at")
+    loader = IncrementalSalesLoad(spark, str(tmp_path / "load"))
+    assert loader.run(part(1, range(1, 5))) == 1
+    assert loader.run(part(1, range(3, 10))) == 1
+    assert loader.run(part(2, range(1, 10))) == 0
+    assert sorted(r.line_no for r in loader.loaded().collect()) == list(range(2, 10))
+
+
+def test_value_before_two_carriage_returns_is_rejected(spark):
+    from strata.sources import deliveries as dv
+    # Made-up line with one carriage return too many.
+    line = "SO1,P,1,20250101,20250102,20250103,5,1,5\r\r"
+    rows = spark.createDataFrame([(1, "sales_details_20250101_01.csv", 2, line)],
+                                 "batch_id long, file_name string, line_no int, line string")
+    assert [r.reason for r in dv.rejects(rows).collect()] == ["bad_value"]
