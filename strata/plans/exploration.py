@@ -2,14 +2,13 @@
 
 Sketches keep dashboards cheap on the full fact: a mergeable HyperLogLog
 sketch per month for distinct customers, Greenwald-Khanna quantiles per
-category, a frequent-items pass for heavy hitters, FP-growth for product
+category, a frequent-items pass for heavy hitters, a join for product
 pairs bought together, and a hash-based Bernoulli sample that repeats for
 the same seed whatever the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
@@ -98,33 +97,25 @@ MIN_ORDERS_TOGETHER = 5
 def basket_product_pairs(w):
     """Product pairs bought in the same order, for pairs seen in at least five orders.
 
-    FP-growth mines the frequent item sets of the order baskets with Spark's
-    parallel implementation (no candidate pairs are generated); the pairs are
-    read off its result, and the orders holding each product are counted
-    directly from the fact.
+    Products of fewer orders can be in no such pair and are left out before the order lines meet each
+    other on the order number.  Lines without an order number count as one order.  It may hold a large
+    part of the products, so it is kept out of that join: it adds one order to a pair at most.
     """
-    lines = w.fact_sales.filter(F.col("product_key").isNotNull()).select("order_number", "product_key")
-    # Orders with a single product cannot hold a pair; only the others are mined.
-    # The baskets are stored once: FP-growth reads them several times.
-    baskets = materialize(lines.groupBy("order_number").agg(F.collect_set("product_key").alias("items"))
-                          .filter(F.size("items") >= 2), "baskets")
-    orders = baskets.count()
-    empty = "product_a bigint, product_b bigint, orders_together bigint, orders_a bigint, " \
-            "orders_b bigint, confidence_a_to_b double"
-    if orders < MIN_ORDERS_TOGETHER:
-        return w.spark.createDataFrame([], empty)
-    support = (MIN_ORDERS_TOGETHER - 0.5) / orders
-    # Mine the conditional trees over as many tasks as a shuffle has, not over
-    # however few partitions the baskets were coalesced into.
-    parts = int(w.spark.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0,
-                     numPartitions=parts).fit(baskets)
-    pairs = materialize(model.freqItemsets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("orders_together")), "basket-pairs")
-    per_product = (lines.distinct().groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders")))
-    a = per_product.select(F.col("product_key").alias("product_a"), F.col("_orders").alias("orders_a"))
-    b = per_product.select(F.col("product_key").alias("product_b"), F.col("_orders").alias("orders_b"))
-    return (pairs.join(a, "product_a").join(b, "product_b")
+    items = materialize(w.fact_sales.filter(F.col("product_key").isNotNull())
+                        .select("order_number", "product_key").distinct(), "basket-items")
+    orders = materialize(items.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"),
+                                                          F.max(F.col("order_number").isNull()).alias("unnumbered"))
+                         .filter(F.col("orders") >= MIN_ORDERS_TOGETHER), "basket-products")
+    lines = items.filter(F.col("order_number").isNotNull()).join(orders, "product_key", "left_semi")
+    a = lines.select("order_number", F.col("product_key").alias("product_a"))
+    b = lines.select("order_number", F.col("product_key").alias("product_b"))
+    pairs = (a.join(b, "order_number").filter(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+             .filter(F.col("together") >= MIN_ORDERS_TOGETHER - 1))
+    named = [orders.select(F.col("product_key").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}"),
+                           F.col("unnumbered").alias(f"unnumbered_{x}")) for x in "ab"]
+    both = pairs.join(named[0], "product_a").join(named[1], "product_b")
+    together = F.col("together") + (F.col("unnumbered_a") & F.col("unnumbered_b")).cast("long")
+    return (both.withColumn("orders_together", together).filter(F.col("orders_together") >= MIN_ORDERS_TOGETHER)
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_to_b")))

@@ -75,3 +75,12 @@ def test_heavy_hitters_bounds(spark, mid_dir):
             assert k not in got
     for k, v in got.items():
         assert abs(v - counts[k]) <= 0.001 * total
+
+
+def test_pairs_count_lines_without_order_number_once(spark):
+    from types import SimpleNamespace
+    # Made-up lines: products 1 and 2 share four numbered orders and the lines without a number.
+    rows = [(f"o{i}", p) for i in range(4) for p in (1, 2, 3)] + [(None, 1), (None, 2), (None, 2), ("o9", 3)]
+    fact = spark.createDataFrame(rows, "order_number string, product_key long")
+    pairs = exploration.basket_product_pairs.on(SimpleNamespace(fact_sales=fact)).collect()
+    assert [tuple(r)[:5] for r in pairs] == [(1, 2, 5, 5, 5)]
