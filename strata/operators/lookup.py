@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 @dataclass
@@ -31,56 +32,42 @@ class HotKeys:
         return bool(self.shares) or self.null_share > 0
 
 
-# Rows to sample when looking for hot keys: a key holding 1% of the rows is
-# then seen about 20,000 times, whatever the size of the table.
-SAMPLE_ROWS = 2_000_000
+# Sampled rows per key share: a key just at the share is then seen about this often.
+HITS_AT_SHARE = 100
 
 
-# Bytes per value the optimizer assumes for common column types.
-_WIDTHS = {"string": 20, "long": 8, "integer": 4, "date": 4, "timestamp": 8, "timestamp_ntz": 8,
-           "double": 8, "boolean": 1}
+def hot_keys_of(df: DataFrame, keys: list[Column], share: float | None = None,
+                sample_fraction: float | None = None, min_hits: int = 20, seed: int = 17) -> list[HotKeys]:
+    """For each of ``keys``, the values holding at least ``share`` of the rows, from one sampled pass.
 
-
-def _estimated_rows(df: DataFrame) -> int | None:
-    """Row estimate from the optimizer's statistics (file sizes for scans)."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        rows = stats.rowCount()
-        if rows.isDefined():
-            return int(str(rows.get()))
-        width = max(1, sum(_WIDTHS.get(f.dataType.typeName(), 8) for f in df.schema.fields))
-        return int(str(stats.sizeInBytes())) // width
-    except Exception:
-        return None
-
-
-def hot_keys(df: DataFrame, key: Column, share: float = 0.01, sample_fraction: float | None = None,
-             min_hits: int = 20, seed: int = 17) -> HotKeys:
-    """Keys holding at least ``share`` of the rows, estimated from a sample.
-
-    The sample holds about ``SAMPLE_ROWS`` rows (2% of small tables).  At most
-    ``1 / share`` keys can qualify, so what reaches the driver is bounded.  A
-    miss only costs balance, never correctness.
+    ``share`` defaults to one shuffle partition's part of the rows (1% at most), so no value that
+    would outweigh a partition is overlooked on a large cluster.  At most ``1 / share`` values per key
+    qualify, which bounds what reaches the driver.  A miss only costs balance, never correctness.
     """
-    keys = df.select(key.alias("_k"))
+    rows = df.count()
+    if share is None:
+        share = min(0.01, 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if sample_fraction is None:
-        rows = _estimated_rows(keys)
-        sample_fraction = 0.02 if not rows else min(0.02, max(SAMPLE_ROWS / rows, 1e-6))
-    sample = keys.sample(False, sample_fraction, seed)
-    total = sample.count()
-    if total == 0:
-        return HotKeys()
-    threshold = max(share * total, min_hits)
-    rows = (sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") >= threshold)
-            .orderBy(F.col("_n").desc()).limit(int(1 / share) + 2).collect())
-    hot = HotKeys()
-    for r in rows:
-        if r["_k"] is None:
-            hot.null_share = r["_n"] / total
+        sample_fraction = min(1.0, HITS_AT_SHARE / share / max(rows, 1))
+    total = max(rows * sample_fraction, 1.0)
+    picked = df.sample(False, sample_fraction, seed).select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    found = [HotKeys() for _ in keys]
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"_k{i}").cast("string").alias("k"))
+                                 for i in range(len(keys))]))
+    counted = picked.select(values.alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    for row in counted.filter(F.col("n") >= max(share * total, min_hits)).collect():
+        at, value = row["v"]["i"], row["v"]["k"]
+        if value is None:
+            found[at].null_share = min(1.0, row["n"] / total)
         else:
-            hot.shares[r["_k"]] = r["_n"] / total
-    return hot
+            whole = isinstance(picked.schema[at].dataType, IntegralType)
+            found[at].shares[int(value) if whole else value] = row["n"] / total
+    return found
+
+
+def hot_keys(df: DataFrame, key: Column, **options) -> HotKeys:
+    """Values of one ``key`` that hold a large share of the rows; options as in ``hot_keys_of``."""
+    return hot_keys_of(df, [key], **options)[0]
 
 
 def _buckets(share: float, partitions: int) -> int:
@@ -132,7 +119,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         r = r.withColumn(rs, F.explode(F.coalesce(replicate, F.array(F.lit(0)))))
     else:
         r = r.withColumn(rs, unsalted)
-    salt = F.floor(F.rand(seed) * spread).cast("int")
+    # A hash of the row's own columns: a stage that runs again salts every row alike.
+    salt = F.pmod(F.xxhash64(F.lit(seed), *left.columns), spread).cast("int")
     l = l.withColumn(ls, F.coalesce(salt, F.lit(0)))
     return _join(l, r, left.columns, right.columns, lk, rk, ls, rs, how, condition, keep_salt)
 

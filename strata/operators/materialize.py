@@ -15,26 +15,13 @@ from pyspark.sql import DataFrame
 from strata.session import checkpoint_root
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned over the cluster's default parallelism when it has
-    fewer partitions than that (a small input read from a few files), so a
-    stored table is not left in a handful of files that later scans cannot
-    split.  Larger inputs already have more partitions and pass unchanged,
-    without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def materialize(df: DataFrame, label: str, spread: bool = False) -> DataFrame:
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint folder and read it back.
 
     Every call writes to a new folder of its own, so nothing existing is
-    replaced.  ``spread=True`` applies ``spread_over_cores`` first, for
-    tables that many later jobs scan.
+    replaced.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/strata-tables/{label}-{uuid.uuid4().hex}"
-    (spread_over_cores(df) if spread else df).write.parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -23,23 +23,6 @@ from strata.operators.materialize import materialize
 _POSITION_BITS = 33
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """True when the optimizer's size bound for ``df`` is under the broadcast
-    threshold.  Without cost-based statistics the bound never shrinks
-    through filters, joins or aggregations, so it errs on the large side.
-    Small inputs are then numbered in one task, which beats the extra jobs
-    of the distributed method; anything larger takes the distributed path.
-    """
-    try:
-        threshold = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-        if threshold <= 0:
-            return False
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return False
-    return size <= threshold
-
-
 def with_dense_key(df: DataFrame, name: str, order: list[Column],
                    partitions: int | None = None, keep_part: bool = False) -> DataFrame:
     """Add ``name``: 1..N without gaps, following ``order``.
@@ -49,8 +32,6 @@ def with_dense_key(df: DataFrame, name: str, order: list[Column],
     keeps ``_part``, the range partition each row was numbered in.
     """
     spark = df.sparkSession
-    if not keep_part and partitions is None and fits_one_task(df):
-        return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(name), *df.columns)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n, *order)
                          .sortWithinPartitions(*order)
@@ -70,8 +51,6 @@ def with_dense_key(df: DataFrame, name: str, order: list[Column],
 def with_ntile(df: DataFrame, name: str, order: list[Column], groups: int) -> DataFrame:
     """Split rows into ``groups`` ordered groups whose sizes differ by at most
     one, larger groups first (the ``ntile`` rule), without a global window."""
-    if fits_one_task(df):
-        return df.withColumn(name, F.ntile(groups).over(Window.orderBy(*order)).cast("int"))
     numbered = with_dense_key(df, "_row", order)
     total = numbered.count()
     q, r = divmod(total, groups)
@@ -94,9 +73,6 @@ def number_within(df: DataFrame, group: str, order: list[Column], name: str) ->
     the rows (or the NULL group) over all the partitions it spans.
     """
     g = F.col(group)
-    if fits_one_task(df):
-        w = Window.partitionBy(g).orderBy(*order)
-        return df.select(*df.columns, F.row_number().over(w).cast("int").alias(name))
     numbered = with_dense_key(df, "_seq", [g.asc_nulls_first(), *order], keep_part=True)
     local = numbered.groupBy("_part", g.alias("_lg")).agg(F.min("_seq").alias("_local_first"))
     firsts = local.groupBy(F.col("_lg").alias("_fg")).agg(F.min("_local_first").alias("_first"))

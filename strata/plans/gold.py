@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.functions.codes import UNKNOWN
-from strata.operators import HotKeys, current_rows, hot_keys, skew_safe_join, with_dense_key
+from strata.operators import HotKeys, current_rows, hot_keys_of, skew_safe_join, with_dense_key
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name",
                     "martial_status", "gender", "country", "birthdate", "create_date"]
@@ -124,9 +124,8 @@ def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFram
 
 
 def sales_hot_keys(sales: DataFrame) -> tuple[HotKeys, HotKeys]:
-    """Hot product numbers and customer ids of the order lines, from one sample each."""
-    return (hot_keys(sales, match_key(F.col("sls_prd_key"))),
-            hot_keys(sales, F.col("sls_cust_id")))
+    """Hot product numbers and customer ids of the order lines, from one sampled pass."""
+    return tuple(hot_keys_of(sales, [match_key(F.col("sls_prd_key")), F.col("sls_cust_id")]))
 
 
 def _fact_projection(product_cols: list, customer_cols: list, extra: list[str],

@@ -82,7 +82,7 @@ class Warehouse:
                                     keep=["_line_id"])
         df = gold.fact_sales_enriched(sales, self.dim_products, self.dim_customers,
                                       hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
-        return materialize(df, "fact_lines", spread=True)
+        return materialize(df, "fact_lines")
 
     @property
     def fact_sales_enriched(self) -> DataFrame:
@@ -99,12 +99,20 @@ class Warehouse:
                                      hot=self.hot_keys)
 
 
-_OPEN: dict[tuple[str, str], Warehouse] = {}
+def source_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and modification time of every table in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((s.getPath().getName(), fs.getContentSummary(s.getPath()).getLength(), s.getModificationTime())
+                        for s in fs.listStatus(path)))
+
+
+_OPEN: dict[tuple[str, str], tuple[tuple, Warehouse]] = {}
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse of ``folder`` for this Spark application, built once."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _OPEN:
-        _OPEN[key] = Warehouse(spark, folder)
-    return _OPEN[key]
+    """The warehouse of ``folder`` for this Spark application, built anew when a source table changed."""
+    key, state = (spark.sparkContext.applicationId, folder), source_state(spark, folder)
+    if key not in _OPEN or _OPEN[key][0] != state:
+        _OPEN[key] = (state, Warehouse(spark, folder))
+    return _OPEN[key][1]

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,15 +12,6 @@ from strata.operators import (
 
 
 
-@pytest.fixture(params=["distributed", "one_task"])
-def method(request, spark):
-    """Run a test under both numbering methods: the distributed one (no input
-    counts as small) and the single-task one used for small inputs."""
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1" if request.param == "distributed" else "10485760")
-    yield request.param
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
 def test_keep_latest_prefers_newest_then_tie_break(spark):
     rows = [(1, dt.date(2020, 1, 1), "b"), (1, dt.date(2020, 2, 1), "z"), (1, None, "a"),
             (2, dt.date(2020, 1, 1), "b"), (2, dt.date(2020, 1, 1), "a"), (3, None, None), (3, None, "c")]
@@ -31,7 +21,7 @@ def test_keep_latest_prefers_newest_then_tie_break(spark):
         (1, dt.date(2020, 2, 1), "z"), (2, dt.date(2020, 1, 1), "a"), (3, None, None)]
 
 
-def test_end_dates_from_next_start(spark, method):
+def test_end_dates_from_next_start(spark):
     rows = [("K", dt.datetime(2019, 1, 1), 1), ("K", dt.datetime(2020, 3, 1), 2),
             ("K", dt.datetime(2021, 1, 1), 3), (None, dt.datetime(2020, 1, 1), 4), (None, None, 5)]
     df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
@@ -40,22 +30,21 @@ def test_end_dates_from_next_start(spark, method):
     assert ends == {1: dt.date(2020, 2, 29), 2: dt.date(2020, 12, 31), 3: None, 5: dt.date(2019, 12, 31), 4: None}
 
 
-def test_dense_key_equals_global_row_number(spark, method):
+def test_dense_key_equals_global_row_number(spark):
     random.seed(3)
     # Made-up rows with NULLs, ties on the first column and exact repeats.
     rows = [(random.choice([None, 1, 2, 2, 3, 5, 8]), random.choice([None, "a", "b", "é", "Z"]),
              random.randint(0, 5)) for _ in range(500)]
     df = spark.createDataFrame(rows, "x int, y string, z int").repartition(7)
     order = [F.col("x").asc_nulls_first(), F.col("y").asc_nulls_first(), F.col("z").asc_nulls_first()]
-    parts = 5 if method == "distributed" else None
-    got = sorted((r["k"], r["x"], r["y"], r["z"]) for r in with_dense_key(df, "k", order, partitions=parts).collect())
+    got = sorted((r["k"], r["x"], r["y"], r["z"]) for r in with_dense_key(df, "k", order, partitions=5).collect())
     expected = sorted((r["k"], r["x"], r["y"], r["z"]) for r in
                       df.withColumn("k", F.row_number().over(Window.orderBy(*order))).collect())
     assert [k for k, *_ in got] == list(range(1, 501))
     assert got == expected
 
 
-def test_ntile_matches_spark_ntile(spark, method):
+def test_ntile_matches_spark_ntile(spark):
     df = spark.createDataFrame([(i, (i * 7) % 13) for i in range(1, 48)], "id int, v int")
     order = [F.col("v").asc(), F.col("id").asc()]
     got = {r["id"]: r["g"] for r in with_ntile(df, "g", order, 5).collect()}
@@ -90,7 +79,7 @@ def test_salted_join_equals_plain_join(spark):
     assert as_rows(detected) == as_rows(plain)
 
 
-def test_dense_rank_within_groups_matches_window(spark, method):
+def test_dense_rank_within_groups_matches_window(spark):
     from strata.plans.reports import dense_rank_within
     random.seed(11)
     # Made-up rows: one group holds most rows, a NULL group, repeated values.
@@ -102,7 +91,7 @@ def test_dense_rank_within_groups_matches_window(spark, method):
     assert got == want
 
 
-def test_number_within_groups_matches_row_number(spark, method):
+def test_number_within_groups_matches_row_number(spark):
     from strata.operators import number_within
     random.seed(13)
     # Made-up rows: a hot group, a NULL group and ties broken by id.
@@ -125,3 +114,13 @@ def test_hot_keys_found_and_salted_in_proportion(spark):
     assert abs(hot.shares["HOT"] - 1 / 3) < 0.03 and abs(hot.null_share - 1 / 6) < 0.03
     assert _buckets(hot.shares["HOT"], 1000) >= 600
     assert _buckets(0.0001, 1000) == 2
+
+
+def test_salt_depends_on_the_row_alone(spark):
+    from strata.operators.lookup import JOIN_SALT
+    fact = spark.createDataFrame([(i, "HOT") for i in range(200)], "id int, k string")
+    dim = spark.createDataFrame([("HOT", 1)], "dk string, v int")
+    salts = [sorted((r["id"], r[JOIN_SALT]) for r in skew_safe_join(
+        part, dim, F.col("k"), F.col("dk"), hot=HotKeys({"HOT": 1.0}), partitions=8, keep_salt=True).collect())
+        for part in (fact, fact.repartition(5))]
+    assert salts[0] == salts[1] and len({s for _, s in salts[0]}) > 1
