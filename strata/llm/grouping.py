@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from strata.operators.materialize import materialize
 
 
-SLICE_ROWS = 2048  # texts that a Python worker holds as strings at once
+SLICE_ROWS = 256  # texts that a Python worker holds as strings at once
 
 
 def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
