@@ -64,9 +64,10 @@ def mix_sources(docs: DataFrame, size: Column, identity: list[Column], weights:
             .withColumn("_miss", F.abs(F.sum("size").over(below) - wanted))
             .filter(F.col("_miss") < wanted)  # taking none at all misses by ``wanted``
             .groupBy(F.col("_s").alias("_c")).agg(F.min_by("_bin", F.struct("_miss", "_bin")).alias("_cut")))
-    plan = (rates.join(cuts, F.col("_s").eqNullSafe(F.col("_c")), "left")
-            .select("_s", "source_size", "target", F.floor("_rate").cast("int").alias("_whole"),
-                    F.coalesce("_cut", F.lit(-1)).alias("_cut")))
+    # Stored, so that the planner knows its size: few sources are broadcast and the texts stay in place.
+    plan = materialize(rates.join(cuts, F.col("_s").eqNullSafe(F.col("_c")), "left")
+                       .select("_s", "source_size", "target", F.floor("_rate").cast("int").alias("_whole"),
+                               F.coalesce("_cut", F.lit(-1)).alias("_cut")), "mix-plan")
     joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("_s")))
     copies = F.col("_whole") + (F.col("_bin") <= F.col("_cut")).cast("int")
     return joined.withColumn("copies", copies).drop("_s", "_bin", "_whole", "_cut")
