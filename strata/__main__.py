@@ -1,6 +1,6 @@
 """Command line: build the warehouse or run one job and write its result.
 
-    python -m strata build --sources <folder> --root <folder> [--csv]
+    python -m strata build --sources <folder> --root <folder> [--csv] [--load-time <time>]
     python -m strata run <job> --sources <folder> --out <folder>
     python -m strata list
 
@@ -16,6 +16,7 @@ a cluster.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from strata.plans import deliveries, exploration, layers, loads, quality, reports
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--root", required=True)
     build.add_argument("--csv", action="store_true", help="sources are the delivered CSV files")
     build.add_argument("--prefix", default="")
+    build.add_argument("--load-time", type=dt.datetime.fromisoformat, help="stamp of the silver rows; now (UTC) if not given")
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--sources", required=True)
@@ -56,12 +58,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "build":
+        load_time = args.load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if args.csv:
             loads.load_bronze_tables(spark, args.sources, args.root, source_format="csv")
-            loads.load_silver_tables(spark, loads.read_layer(spark, args.root, "bronze"), args.root)
+            loads.load_silver_tables(spark, loads.read_layer(spark, args.root, "bronze"), args.root, load_time)
             counts = loads.build_star_schema(spark, args.root, args.prefix)
         else:
-            counts = loads.build_warehouse_at(spark, args.sources, args.root, args.prefix)
+            counts = loads.build_warehouse_at(spark, args.sources, args.root, args.prefix, load_time)
         for row in counts.collect():
             print(f"{row['table_name']}\t{row['rows']}")
         return 0

@@ -17,6 +17,18 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class WrongSchema(ValueError):
+    """A result's columns or types differ from those declared for its table."""
+
+
+def check_schema(df: DataFrame, declared: StructType) -> None:
+    """Raise ``WrongSchema`` unless ``df`` has the declared columns, in order and with their types."""
+    found, wanted = ([(f.name, f.dataType.simpleString()) for f in s.fields] for s in (df.schema, declared))
+    if found != wanted:
+        raise WrongSchema(f"declared {wanted}, found {found}")
 
 
 class VersionedTable:
@@ -39,8 +51,13 @@ class VersionedTable:
     def data_path(self, version: str) -> str:
         return f"{self.path}/data/version={version}"
 
-    def publish(self, df: DataFrame, partition_by: list[str] = ()) -> int:
-        """Write ``df`` as a new version and publish it; returns the rows written."""
+    def publish(self, df: DataFrame, partition_by: list[str] = (), schema: StructType | None = None) -> int:
+        """Write ``df`` as a new version and publish it; returns the rows written.
+
+        With ``schema``, a result of other columns or types raises ``WrongSchema`` and nothing is written.
+        """
+        if schema is not None:
+            check_schema(df, schema)
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         observation = Observation(f"rows-{version}")
         writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
@@ -54,6 +71,11 @@ class VersionedTable:
         stream.close()
         return rows
 
+    def replace(self, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Publish ``df`` as the table's contents and read them back."""
+        self.publish(df, schema=schema)
+        return self.read()
+
     def current(self) -> str | None:
         versions = self.versions()
         return versions[-1] if versions else None

@@ -8,50 +8,60 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators import keep_latest, materialize
+from strata.operators import keep_latest
 from strata.plans.jobs import over_folder
 from strata.plans.silver import cleanse_customer_columns
-from strata.session import LOAD_TIME, checkpoint_root
+from strata.schemas import SILVER
+from strata.session import LOAD_TIME, storage_root
 from strata.sources import deliveries as dv
 
 
 @over_folder
 def ingest_sales_extract(w):
-    """Delivered sales lines parsed by position into typed order lines (all batches)."""
-    return dv.ingest_sales(w.raw("extract_lines"))
+    """Delivered sales lines parsed by position into typed order lines (all batches).
+
+    Replaces the stored bronze table of delivered order lines and the quarantine of rejected ones.
+    """
+    lines = w.raw("extract_lines")
+    w.table("quarantine", "sales_details").publish(dv.rejects_of(lines, "sales_details"))
+    return w.table("bronze", "delivered_sales").replace(dv.ingest_sales(lines), dv.INGESTED_SALES)
 
 
 @over_folder
 def ingest_customer_extract(w):
-    """Delivered customer lines parsed by position into typed CRM customer rows."""
-    return dv.ingest_customers(w.raw("extract_lines"))
+    """Delivered customer lines parsed by position into typed CRM customer rows.
+
+    Replaces the stored bronze table of delivered customers and the quarantine of rejected lines.
+    """
+    lines = w.raw("extract_lines")
+    w.table("quarantine", "cust_info").publish(dv.rejects_of(lines, "cust_info"))
+    return w.table("bronze", "delivered_customers").replace(dv.ingest_customers(lines))
 
 
 @over_folder
 def extract_rejects(w):
     """Delivered lines of both extract kinds that fail the typed parse, with the reason."""
-    return dv.rejects(w.raw("extract_lines"))
+    return w.table("quarantine", "all").replace(dv.rejects(w.raw("extract_lines")))
 
 
 def batch_report(lines: DataFrame) -> DataFrame:
-    """Per delivered file: kind, arrival, data, accepted and rejected lines, re-delivery flag."""
-    parsed = None
-    for kind in dv.KINDS:
-        part = dv.parse_kind(lines, kind).select("batch_id", (F.col("reason").isNull()).alias("_ok"))
-        parsed = part if parsed is None else parsed.unionByName(part)
-    counts = (parsed.groupBy("batch_id")
-              .agg(F.count_if("_ok").alias("accepted"), F.count_if(~F.col("_ok")).alias("rejected")))
-    data = (dv.data_lines(lines).groupBy("batch_id").agg(F.count(F.lit(1)).alias("data_lines")))
-    batches = dv.first_deliveries(lines)
-    out = (batches.join(data, "batch_id", "left").join(counts, "batch_id", "left")
-           .withColumn("kind", dv.kind_of(F.col("file_name")))
-           .withColumn("data_lines", F.coalesce("data_lines", F.lit(0)).cast("long")))
-    other = F.col("kind") == "other"
-    return out.select(
-        "batch_id", "file_name", "kind", "received_at", "data_lines",
-        F.when(other, F.lit(0)).otherwise(F.coalesce("accepted", F.lit(0))).cast("long").alias("accepted"),
-        F.when(other, F.col("data_lines")).otherwise(F.coalesce("rejected", F.lit(0))).cast("long").alias("rejected"),
-        "redelivery")
+    """Per delivered file: kind, arrival, data, accepted and rejected lines, re-delivery flag.
+
+    Each line is read and split once and judged by the kind of its file.
+    """
+    kind = dv.kind_of(F.col("file_name"))
+    reason = F.lit("other")
+    for name, (_, table) in dv.KINDS.items():
+        reason = F.when(kind == name, dv.reject_reason(table)).otherwise(reason)
+    split = dv.split_fields(lines.withColumn("line", dv.clean_line(F.col("line"))))
+    is_data = (F.col("line_no") != 1) & (F.col("line") != "")
+    batches = (split.select("batch_id", "file_name", "received_at", is_data.alias("_data"), reason.alias("_reason"))
+               .groupBy("batch_id", "file_name")
+               .agg(F.min("received_at").alias("received_at"), F.count_if("_data").alias("data_lines"),
+                    F.count_if(F.col("_data") & F.col("_reason").isNull()).alias("accepted")))
+    return dv.mark_redeliveries(batches).select(
+        "batch_id", "file_name", kind.alias("kind"), "received_at", "data_lines", "accepted",
+        (F.col("data_lines") - F.col("accepted")).alias("rejected"), "redelivery")
 
 
 @over_folder
@@ -83,7 +93,7 @@ class IncrementalSalesLoad:
     """Appends newly delivered sales lines to an order-line folder, once each.
 
     Layout under ``root``: ``lines/run=<id>/`` holds the rows appended by one run, ``taken/run=<id>/`` the
-    delivered lines it took and ``committed/<id>`` is an empty file made last.  Folders of a run without
+    delivered lines it took, ``quarantine/run=<id>/`` those of them that were rejected, and ``committed/<id>`` is an empty file made last.  Folders of a run without
     that file (a run stopped half-way) are ignored, and the next run takes its lines again.  A delivery
     may be spread over several runs: each takes the lines not taken before.  Lines of a file that an
     earlier delivery brought are a re-delivery and add nothing.  ``derive`` turns the accepted new lines into
@@ -112,6 +122,10 @@ class IncrementalSalesLoad:
         """All committed rows."""
         return self._read("lines")
 
+    def quarantined(self) -> DataFrame | None:
+        """Rejected lines of all committed runs, with the reason."""
+        return self._read("quarantine")
+
     def run(self, extract_lines: DataFrame, run_id: str | None = None) -> int:
         """Load every sales line not yet taken; returns the number of batches that had any."""
         run_id = run_id or uuid.uuid4().hex
@@ -132,18 +146,35 @@ class IncrementalSalesLoad:
         new = self.spark.read.parquet(folder)
         count = new.select("batch_id").distinct().count()
         if count:
-            rows = self.derive(dv.ingest_sales(sales.join(new, ["batch_id", "line_no"], "left_semi")))
+            delivered = sales.join(new, ["batch_id", "line_no"], "left_semi")
+            dv.rejects_of(delivered, "sales_details").write.parquet(f"{self.root}/quarantine/run={run_id}")
+            rows = self.derive(dv.ingest_sales(delivered))
             rows.write.parquet(f"{self.root}/lines/run={run_id}")
             fs, marker = self._path(f"{self.root}/committed/{run_id}")
             fs.create(marker, False).close()
         return count
 
 
+def progress_root(w, name: str) -> str:
+    """Folder of a load's progress and output, found again by later sessions.
+
+    It belongs to the landing table's oldest file: new files continue the load, and a table
+    written anew starts another one.
+    """
+    path = w.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{w.folder.rstrip('/')}/extract_lines.parquet")
+    fs = path.getFileSystem(w.spark.sparkContext._jsc.hadoopConfiguration())
+    files = [(s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in fs.listStatus(path)]
+    oldest = min(f for f in files if not f[1].startswith(("_", ".")))
+    return f"{storage_root(w.spark, w.folder)}/{name}/{'-'.join(map(str, oldest))}"
+
+
 @over_folder
 def incremental_sales_load(w):
-    """Order lines appended by the incremental load: each sales file's first delivery, once."""
-    root = f"{checkpoint_root(w.spark)}/strata-incremental/{uuid.uuid4().hex}"
-    loader = IncrementalSalesLoad(w.spark, root)
+    """Order lines appended by the incremental load: each sales file's first delivery, once.
+
+    A later call takes up the load where the last committed run left it.
+    """
+    loader = IncrementalSalesLoad(w.spark, progress_root(w, "incremental_sales"))
     loader.run(w.raw("extract_lines"))
     rows = loader.loaded()
     return rows if rows is not None else w.spark.createDataFrame([], dv.INGESTED_SALES)
@@ -184,7 +215,9 @@ def upsert_customers(current: DataFrame, delivered: DataFrame, load_time=LOAD_TI
 
 @over_folder
 def customer_upsert_from_extract(w):
-    """Cleansed customer table after merging the delivered customer records."""
-    current = materialize(w.customers, "silver-customers")
-    merged = upsert_customers(current, first_batch_customers(w.raw("extract_lines")), w.load_time)
-    return materialize(merged, "silver-customers-merged")
+    """Cleansed customer table after merging the delivered customer records.
+
+    The merged rows become the stored silver customer table.
+    """
+    merged = upsert_customers(w.customers, first_batch_customers(w.raw("extract_lines")), w.load_time)
+    return w.table("silver", "crm_cust_info").replace(merged, SILVER["crm_cust_info"])

@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import materialize
+from strata.operators.publish import VersionedTable
 from strata.plans import gold, silver
-from strata.session import LOAD_TIME
+from strata.session import LOAD_TIME, storage_root
 from strata.sources import read_source
 
 
@@ -29,6 +30,10 @@ class Warehouse:
     def raw(self, table: str, line_id: bool = False) -> DataFrame:
         return read_source(self.spark, self.folder, table, line_id)
 
+    def table(self, layer: str, name: str) -> VersionedTable:
+        """A stored table of this folder's warehouse, the same in every session."""
+        return VersionedTable(self.spark, f"{storage_root(self.spark, self.folder)}/{layer}/{name}")
+
     # silver ---------------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:

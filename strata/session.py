@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -67,3 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
             "No checkpoint folder is configured: set spark.checkpoint.dir to a "
             "shared folder every executor can reach")
     return directory.rstrip("/")
+
+
+def storage_root(spark: SparkSession, folder: str) -> str:
+    """Where the tables made from the extracts in ``folder`` are stored.
+
+    It lies in the shared folder that ``spark.checkpoint.dir`` names and is the same in every session,
+    so a job finds what its earlier runs stored.  Without that setting it lasts as long as the session.
+    """
+    base = checkpoint_root(spark)
+    base = (spark.conf.get("spark.checkpoint.dir", None) or base).rstrip("/")
+    return f"{base}/strata-store/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"

@@ -78,6 +78,20 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype.simpleString())
 
 
+def split_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", F.split(F.col("line"), ",", -1))
+
+
+def reject_reason(table: str) -> Column:
+    """Why a split line does not fit ``table``; NULL when it does."""
+    fields = BRONZE[table].fields
+    values_ok = F.lit(True)
+    for i, field in enumerate(fields):
+        if not isinstance(field.dataType, T.StringType):
+            values_ok = values_ok & _field_ok(_field(i), field.dataType)
+    return F.when(F.size("_fields") != len(fields), F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
+
+
 def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     """Data lines of one extract kind with ``fields``, ``accepted`` and ``reason``.
 
@@ -85,24 +99,18 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     are kept.
     """
     prefix, table = KINDS[kind]
-    schema = BRONZE[table]
     df = data_lines(lines.filter(F.col("file_name").startswith(prefix)))
-    df = df.withColumn("_fields", F.split(F.col("line"), ",", -1))
-    count_ok = F.size("_fields") == len(schema.fields)
-    values_ok = F.lit(True)
-    for i, field in enumerate(schema.fields):
-        if not isinstance(field.dataType, T.StringType):
-            values_ok = values_ok & _field_ok(_field(i), field.dataType)
-    reason = F.when(~count_ok, F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
-    return df.withColumn("reason", reason)
+    return split_fields(df).withColumn("reason", reject_reason(table))
+
+
+def typed_columns(table: str) -> list[Column]:
+    """The table's columns from the split line, by position."""
+    return [_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(BRONZE[table].fields)]
 
 
 def accepted_rows(parsed: DataFrame, table: str, keep: list[str]) -> DataFrame:
     """Accepted lines bound by position to the table's columns."""
-    schema = BRONZE[table]
-    return (parsed.filter(F.col("reason").isNull())
-            .select(*keep, *[_typed(_field(i), f.dataType).alias(f.name)
-                             for i, f in enumerate(schema.fields)]))
+    return parsed.filter(F.col("reason").isNull()).select(*keep, *typed_columns(table))
 
 
 def ingest_sales(lines: DataFrame) -> DataFrame:
@@ -117,11 +125,15 @@ def ingest_customers(lines: DataFrame) -> DataFrame:
                          ["batch_id", "file_name", "line_no", "received_at"])
 
 
+def rejects_of(lines: DataFrame, kind: str) -> DataFrame:
+    """Rejected lines of one extract kind with the reason."""
+    return (parse_kind(lines, kind).filter(F.col("reason").isNotNull())
+            .select("batch_id", "file_name", "line_no", "line", "reason"))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines of both extract kinds with the reason."""
-    parts = [parse_kind(lines, kind).filter(F.col("reason").isNotNull())
-             .select("batch_id", "file_name", "line_no", "line", "reason") for kind in KINDS]
-    return parts[0].unionByName(parts[1])
+    return rejects_of(lines, "sales_details").unionByName(rejects_of(lines, "cust_info"))
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -132,9 +144,13 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     batch id), combined map-side, so a file delivered many times costs no
     more than its number of batches.
     """
-    batches = lines.groupBy("batch_id", "file_name").agg(F.min("received_at").alias("received_at"))
+    return mark_redeliveries(lines.groupBy("batch_id", "file_name").agg(F.min("received_at").alias("received_at")))
+
+
+def mark_redeliveries(batches: DataFrame) -> DataFrame:
+    """Add ``redelivery`` to rows of one delivery each."""
     firsts = (batches.groupBy(F.col("file_name").alias("_file"))
               .agg(F.min(F.struct("received_at", "batch_id")).alias("_first")))
     joined = batches.join(firsts, F.col("file_name").eqNullSafe(F.col("_file")))
-    return joined.select("batch_id", "file_name", "received_at",
+    return joined.select(*batches.columns,
                          (F.col("batch_id") != F.col("_first.batch_id")).alias("redelivery"))

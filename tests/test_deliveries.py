@@ -37,6 +37,9 @@ def test_incremental_load_resumes_without_loss_or_repeat(spark, mid_dir, tmp_pat
     assert loader.run(lines) > 0
     assert loader.run(lines) == 0
     assert_matches(loader.loaded(), mid_dir, statement("incremental_sales_load"))
+    firsts = dv.first_deliveries(lines).filter("NOT redelivery").select("batch_id")
+    rejected = dv.rejects_of(lines, "sales_details").join(firsts, "batch_id", "left_semi")
+    assert loader.quarantined().count() == rejected.count() > 0
 
 
 def test_stream_restarts_from_its_checkpoint(spark, mid_dir, tmp_path):

@@ -103,3 +103,22 @@ def test_second_build_changes_nothing(spark, small_dir, tmp_path):
     for name, key in (("dim_customers", "customer_key"), ("dim_products", "product_key")):
         keys = sorted(r[0] for r in spark.table(f"again_gold.{name}").select(key).collect())
         assert keys == list(range(1, len(keys) + 1))
+
+
+def test_column_of_another_type_fails_the_load(spark, small_dir, tmp_path):
+    from strata.operators.publish import WrongSchema
+    from strata.schemas import SILVER
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    rows = spark.createDataFrame([], SILVER["erp_loc_a101"])
+    table.publish(rows, schema=SILVER["erp_loc_a101"])
+    with pytest.raises(WrongSchema):
+        table.publish(rows.withColumn("cntry", rows.cntry.cast("int")), schema=SILVER["erp_loc_a101"])
+    assert len(table.versions()) == 1
+
+
+def test_second_load_replaces_the_stored_tables(spark, small_dir):
+    from strata.plans.warehouse import warehouse
+    for _ in range(2):
+        report = {r["table_name"]: r["rows"] for r in loads.load_silver(spark, small_dir).collect()}
+    for t in SOURCE_ORDER:
+        assert warehouse(spark, small_dir).table("silver", t).read().count() == report[t]
