@@ -473,3 +473,80 @@ def order_value_bands(w):
             band = F.when(value < upper, F.lit(label)) if band is None else band.when(value < upper, F.lit(label))
     return (orders.groupBy(band.alias("value_band"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("_value").cast("long").alias("total_sales")))
+
+
+@over_folder
+def gross_margin_by_category_month(w):
+    """Monthly revenue, cost and gross margin per category, at the product cost valid on the order date.
+
+    Lines are summed per month and product version before the versions are looked up.  Only lines with an
+    amount, a quantity and a known cost (above 0) are costed.
+    """
+    whole = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    sold = (w.fact_sales_as_of.groupBy(month_start(F.col("order_date")).alias("month"), "version_key")
+            .agg(_sum0("sales_amount").alias("sales"),
+                 F.sum(F.when(whole, F.col("sales_amount"))).alias("whole_sales"),
+                 F.sum(F.when(whole, F.col("quantity"))).alias("units")))
+    versions = w.dim_products_history.select("version_key", "product_cost", "category")
+    costed = F.col("product_cost") > 0
+    totals = (sold.join(versions, "version_key", "left").groupBy("month", "category")
+              .agg(F.sum("sales").alias("total_sales"),
+                   F.coalesce(F.sum(F.when(costed, F.col("whole_sales"))), F.lit(0)).alias("costed_sales"),
+                   F.coalesce(F.sum(F.when(costed, F.col("units") * F.col("product_cost"))), F.lit(0)).alias("cost")))
+    margin = F.col("costed_sales") - F.col("cost")
+    return totals.withColumns({"margin": margin, "margin_pct": _ratio(100 * margin, F.col("costed_sales"))})
+
+
+@over_folder
+def sales_by_customer_segment_month(w):
+    """Monthly revenue per customer segment, each customer in the segment held at the end of that month."""
+    monthly = (w.fact_sales.groupBy("customer_key", month_start(F.col("order_date")).alias("month"))
+               .agg(F.sum("sales_amount").alias("sales")))
+    # One row per customer and month, so a customer's window is bounded by the calendar.
+    so_far = Window.partitionBy("customer_key").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spend = F.coalesce(F.sum(F.when(F.col("month").isNotNull(), F.col("sales"))).over(so_far), F.lit(0))
+    age = month_diff(F.min("month").over(so_far), F.col("month"))
+    segment = (F.when(F.col("customer_key").isNull() | F.col("month").isNull(), "n/a")
+               .when(F.col("_age") < 12, "New").when(F.col("_spend") > 5000, "VIP").otherwise("Regular"))
+    return (monthly.withColumns({"_spend": spend, "_age": age})
+            .groupBy("month", segment.alias("segment"))
+            .agg(F.count("customer_key").alias("customers"), F.sum("sales").alias("total_sales")))
+
+
+@over_folder
+def sales_forecast_by_category(w):
+    """Monthly revenue forecast per category for the year before and the year after the report date.
+
+    A forecast rests on the years before its own.  It is the mean of the category's revenue per day over
+    all that history and over the same calendar month only, times the days of the month; each year
+    further back weighs half as much.
+    """
+    target_years = [REPORT_DATE.year - 1, REPORT_DATE.year]
+    last = F.lit(REPORT_DATE.replace(year=REPORT_DATE.year - 1, month=12))
+    actual = (w.fact_sales_enriched.filter(F.col("order_date") < F.lit(REPORT_DATE))
+              .groupBy(F.col("category").alias("_c"), month_start(F.col("order_date")).alias("_m"))
+              .agg(_sum0("sales_amount").alias("revenue")))
+    starts = actual.groupBy(F.col("_c").alias("category")).agg(F.min("_m").alias("_start"))
+    same = F.col("category").eqNullSafe(F.col("_c")) & (F.col("month") == F.col("_m"))
+
+    def with_revenue(months: DataFrame) -> DataFrame:
+        return months.join(actual, same, "left").select("category", "month", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+
+    def every_month(begin: Column, end: Column) -> Column:
+        return F.explode(F.sequence(begin, end, F.expr("INTERVAL 1 MONTH"))).alias("month")
+
+    days = F.dayofmonth(F.last_day("month"))
+    weight = F.pow(F.lit(0.5), F.col("year") - F.year("month"))
+    history = (with_revenue(starts.select("category", every_month(F.col("_start"), last)))
+               .withColumn("year", F.explode(F.array(*[F.lit(y) for y in target_years]))).filter(F.year("month") < F.col("year"))
+               .groupBy(F.col("category").alias("_h"), "year", F.month("month").alias("_month"))
+               .agg(F.sum(weight * F.col("revenue")).alias("_revenue"), F.sum(weight * days).alias("_days")))
+    rates = history.groupBy("_h", "year").agg(
+        (F.sum("_revenue") / F.sum("_days")).alias("_overall"),
+        F.map_from_entries(F.collect_list(F.struct("_month", F.col("_revenue") / F.col("_days")))).alias("_by_month"))
+    wanted = with_revenue(starts.select("category", every_month(F.lit(REPORT_DATE.replace(year=target_years[0])),
+                                                                F.lit(REPORT_DATE.replace(month=12)))))
+    joined = wanted.join(rates, F.col("category").eqNullSafe(F.col("_h")) & (F.year("month") == F.col("year")), "left")
+    per_day = (F.col("_overall") + F.coalesce(F.try_element_at("_by_month", F.month("month")), F.col("_overall"))) / 2
+    return joined.select("category", "month", F.when(F.col("month") < F.lit(REPORT_DATE), F.col("revenue")).alias("actual"),
+                         F.greatest(F.coalesce(per_day * days, F.lit(0.0)), F.lit(0.0)).alias("forecast"))
