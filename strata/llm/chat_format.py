@@ -40,19 +40,21 @@ def chosen_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     own = materialize(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("total")), "tree")
     state = (own.alias("s").join(own.alias("t"), _same("s", "t") & (F.col("s.parent") == F.col("t.node")), "left")
              .select("s.tree", "s.node", F.col("t.node").alias("above"), "s.total", F.lit(1).alias("hops")))
-    jumps, still_open = [], None
+    jumps, at_root, still_open = [], None, None
     while True:
         state = materialize(state, "tree-jumps")
+        arrived, state = state.filter("above IS NULL"), state.filter("above IS NOT NULL")
+        at_root = arrived if at_root is None else at_root.union(arrived)
         jumps.append(state)
-        open_now = state.filter("above IS NOT NULL").count()
+        open_now = state.count()
         if open_now in (0, still_open):
             break
         still_open = open_now
-        state = (state.alias("s").join(state.alias("t"), _same("s", "t") & (F.col("s.above") == F.col("t.node")), "left")
-                 .select("s.tree", "s.node", "t.above",
-                         (F.col("s.total") + F.coalesce("t.total", F.lit(0.0))).alias("total"),
-                         (F.col("s.hops") + F.coalesce("t.hops", F.lit(0))).alias("hops")))
-    leaves = (state.filter("above IS NULL").alias("s")
+        # Only messages that have not reached their root look further up, so a few long branches cost little.
+        state = (state.alias("s").join(state.union(at_root).alias("t"), _same("s", "t") & (F.col("s.above") == F.col("t.node")))
+                 .select("s.tree", "s.node", "t.above", (F.col("s.total") + F.col("t.total")).alias("total"),
+                         (F.col("s.hops") + F.col("t.hops")).alias("hops")))
+    leaves = (at_root.alias("s")
               .join(own.alias("t"), _same("s", "t") & (F.col("s.node") == F.col("t.parent")), "left_anti"))
     best = Window.partitionBy("tree").orderBy((F.col("total") / F.col("hops")).desc(), "node")
     path = (leaves.withColumn("path", F.row_number().over(best)).filter(F.col("path") <= paths)
@@ -60,7 +62,6 @@ def chosen_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     # Every distance to the root is one sum of distinct powers of two, so each message is met once.
     for power in reversed(range(len(jumps))):
         above = (path.alias("s").join(jumps[power].alias("t"), _same("s", "t") & (F.col("s.node") == F.col("t.node")))
-                 .filter("t.above IS NOT NULL")
                  .select("s.tree", "s.path", "t.above", (F.col("s.height") + (1 << power)).alias("height")))
         path = materialize(path.union(above), "tree-paths")
     return path
