@@ -22,9 +22,12 @@ from strata.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any letter, which have no language, and fills in missing languages."""
+    """Drops documents without any letter, which have no language, and fills in missing languages.
+
+    If no document has a language to learn from, the missing ones stay NULL.
+    """
     found = label_languages(docs, fit_languages(docs), drop_text=False)
-    named = found.filter("lang_pred <> 'und'").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    named = found.filter(F.size("spans") > 0).withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und"))))
     return named.select(*docs.columns)
 
 

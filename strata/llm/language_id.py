@@ -158,7 +158,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", d
 
     ``spans`` lists (start, length, lang) in code points, from the first to the last letter of each
     span.  ``lang_pred`` is the language with the most letters (ties: the first by name) and ``score``
-    its share of all letters.  Texts that are NULL or have no letter get ``und``, 0 and no spans.
+    its share of all letters.  Texts that are NULL or have no letter get ``und``, 0 and no spans.  If the
+    model knows no language, a text with letters gets ``und``, 0 and one span whose language is NULL.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by trigram buckets times languages
 
@@ -182,9 +183,16 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", d
 
 
 def _label(model: LanguageModel, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
-    if not model.languages:
-        return [("und", 0.0, [])] * len(texts)
     words = find_words(texts)
+    if not model.languages:
+        made = []
+        for count, end, offset in zip(words.counts.tolist(), np.cumsum(words.counts).tolist(), words.offset.tolist()):
+            spans = []
+            if count:
+                begin, last = int(words.start[end - count]), int(words.start[end - 1] + words.size[end - 1])
+                spans.append({"start": begin - offset, "length": last - begin, "lang": None})
+            made.append(("und", 0.0, spans))
+        return made
     labels = model.best_path(model.word_scores(words), words.counts)
     owner = np.repeat(np.arange(len(texts)), words.counts)
     letters = np.zeros((len(texts), len(model.languages)))

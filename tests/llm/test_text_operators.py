@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from strata.llm.jaccard_join import Similarity, one_of_each_group, similar_groups
 from strata.llm.jobs import language_of_documents, tokenizer_model, toxicity_of_documents
 from strata.llm.language_id import fit_languages, label_languages
@@ -70,6 +71,16 @@ def test_languages_of_spans(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].spans) == ("und", 0.0, []) for i in (3, 4, 5))
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(1, "the garden"), (2, "12 дом и сад!"), (3, None), (4, "12 !"), (5, "")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(map(tuple, keep_known_languages(spark, docs, "").collect())) == [(*r, None) for r in rows[:2]]
+    spans = {r.doc_id: r.spans for r in label_languages(docs, fit_languages(docs)).collect()}
+    assert [tuple(s) for s in spans[2]] == [(3, 9, None)] and spans[3] == spans[4] == []
+    some = docs.withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    assert sorted(r.lang for r in keep_known_languages(spark, some, "").collect()) == ["en", "en"]
+
+
 def test_held_out_languages(spark, mid_dir):
     truth = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang")
     held = language_of_documents(spark, mid_dir).filter("held_out").join(truth, "doc_id")
