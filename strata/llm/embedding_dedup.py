@@ -1,8 +1,9 @@
 """Near-duplicate embeddings through balanced binary codes.
 
 Iterative quantisation learns a rotation under which the signs of the coordinates keep angles.
-Every vector is filed under each byte of its code (multi-index Hamming tables): two close codes agree on
-some byte.  Rows of one table entry are then compared by the cosine of their original vectors.
+Every vector is filed under each half-byte of its code (multi-index Hamming tables): two codes that differ
+in fewer bits than there are tables agree on one of them.  Rows of one table entry are then compared by the
+cosine of their original vectors.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from strata.llm.vectors import has_direction, matrix, sample_matrix, unit_rows
 from strata.operators.materialize import materialize
 
 TILE_ROWS = 1500
+PART_BITS, TABLES = 4, 16  # bits of the code that one table is filed by, and tables
 
 
-def learn_rotation(vectors: np.ndarray, bits: int = 64, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotation(vectors: np.ndarray, bits: int = PART_BITS * TABLES, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection (dimensions x bits) for balanced codes of unit vectors.
 
     With fewer dimensions than bits, further rotations from other starts supply the remaining bits.
@@ -42,8 +44,9 @@ def learn_rotation(vectors: np.ndarray, bits: int = 64, rounds: int = 40, seed:
 
 
 def codes(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Bytes of the binary code of each unit vector."""
-    return np.packbits((vectors - centre) @ projection >= 0, axis=1)
+    """Binary code of each unit vector, one byte for the bits of each table."""
+    signs = (vectors - centre) @ projection >= 0
+    return np.packbits(signs.reshape(len(vectors), TABLES, PART_BITS), axis=2)[:, :, 0]
 
 
 def _link_entry(rows: pd.DataFrame, least: float) -> pd.DataFrame | None:
@@ -93,7 +96,7 @@ def link_embeddings(table: DataFrame, vec_id: str, vector: str, label: str, leas
     usable = named.filter(F.col("label").isNotNull() & has_direction("vec"))
     sample = sample_matrix(usable, "vec", sample_rows)
     size = sample.shape[1]
-    centre, projection = learn_rotation(sample) if len(sample) else (np.zeros(1), np.zeros((1, 64)))
+    centre, projection = learn_rotation(sample) if len(sample) else (np.zeros(1), np.zeros((1, PART_BITS * TABLES)))
     # Equal vectors of a label are one class, so a very common vector is compared once.
     rows = materialize(usable.filter(F.size("vec") == size).withColumn("node", F.xxhash64("label", "vec")), "vectors")
     classes = rows.groupBy("node").agg(F.min("label").alias("label"), F.min("vec").alias("vec"), F.count("node").alias("copies"),
@@ -106,7 +109,7 @@ def link_embeddings(table: DataFrame, vec_id: str, vector: str, label: str, leas
                 yield batch.assign(code=[c.tobytes() for c in made])
 
     coded = materialize(classes.mapInPandas(encode, StructType([*classes.schema.fields, StructField("code", BinaryType())])), "vector-codes")
-    entries = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumn(
+    entries = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1)))).withColumn(
         "entry", F.xxhash64("label", "table", F.expr("substring(code, table + 1, 1)")))
     tiled = in_tiles(entries, "entry", F.lit(1), F.xxhash64("node"), TILE_ROWS).drop("least_id", "entry")
     found = materialize(map_tasks(tiled, lambda part: _link_entry(part, least), "node long, links long, towards long"),

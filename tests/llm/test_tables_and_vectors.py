@@ -99,5 +99,18 @@ def test_linked_embeddings_equal_brute_force(spark):
     linked = {r[0]: {s[0] for j, s in enumerate(good) if cosines[i, j] >= 0.98 and s[0] != r[0] and s[2] == r[2] is not None}
               for i, r in enumerate(good)}
     total = sum(map(len, linked.values()))
-    assert len(found) == len(rows) and 0.98 * total <= sum(r.n_links for r in found.values()) <= total
+    assert len(found) == len(rows) and sum(r.n_links for r in found.values()) == total
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(500, 506))
+
+
+def test_near_copies_in_one_direction_are_linked(spark):
+    # Vectors around one common direction, as text models make them; each has one near copy at a cosine just above 0.98.
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((2000, 64)) / 8 + 2.06 * np.eye(64)[0]
+    units = base / np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.standard_normal(units.shape)
+    aside -= (aside * units).sum(1)[:, None] * units
+    copies = 0.981 * units + math.sqrt(1 - 0.981 ** 2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.vstack([units, copies]))]
+    table = spark.createDataFrame(rows, "vec_id long, vec array<double>, label int")
+    assert link_embeddings(table, "vec_id", "vec", "label").filter("n_links = 1").count() == len(rows)
