@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that sources come near their target weights."""
-    mixed = mix_sources(docs, word_count(F.col("text")), [F.col("doc_id")])
+    mixed = mix_sources(docs, word_count(F.col("text")), [F.col("doc_id"), F.xxhash64("text")])
     return repeat_rows(mixed).select(*docs.columns)
 
 

@@ -89,8 +89,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix with source weights 5, 2, 1 takes of every document."""
-    docs = read(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mix_sources(docs, F.col("size"), [F.col("doc_id")])
+    docs = read(spark, folder, "documents").select("doc_id", "source", F.xxhash64("text").alias("text_hash"),
+                                                   word_count(F.col("text")).alias("size"))
+    mixed = mix_sources(docs, F.col("size"), [F.col("doc_id"), F.col("text_hash")])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -5,9 +5,11 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix
 from strata.llm.chat_format import chosen_paths, format_paths, read_loss_text, read_turns
 from strata.llm.embedding_dedup import link_embeddings
 from strata.llm.grouping import connected_components
+from strata.llm.jobs import mixed_documents
 from strata.llm.neighbour_search import hilbert_index, nearest_neighbours
 from strata.llm.source_mixing import mix_sources, repeat_rows
 from strata.llm.url_filter import judge_urls
@@ -40,6 +42,15 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0), F.col("words"), [F.col("doc_id")]).count() == 0
 
 
+def test_documents_without_ids_are_drawn_apart(spark, tmp_path):
+    rows = [(None if s == "c" else i, s, f"text {s} {i}") for s in "abc" for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    taken = mixed_documents(spark, str(tmp_path)).filter("doc_id IS NULL").agg(F.sum("taken"), F.first("target")).first()
+    assert taken[1] == 1125 and abs(taken[0] - taken[1]) <= 30
+    assert abs(mix(spark, docs, "").filter("source = 'c'").count() - 375) <= 10
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     # Made-up chat turns; node 9 answers a message that is not there, 7 and 8 answer each other.
     text = "<|im_end|>\n<\\|x <|im_start|>assistant\n"
