@@ -12,7 +12,7 @@ from strata.llm.embedding_dedup import link_embeddings
 from strata.llm.jaccard_join import Similarity, similar_groups
 from strata.llm.language_id import fit_languages, label_languages
 from strata.llm.neighbour_search import nearest_neighbours
-from strata.llm.sentencepiece_codec import encode
+from strata.llm.sentencepiece_codec import decode, encode
 from strata.llm.source_mixing import mix_sources, word_count
 from strata.llm.token_count import count_tokens, read_model
 from strata.llm.toxicity import fit_toxicity, score_toxicity
@@ -48,9 +48,12 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """SentencePiece token ids of every document."""
-    encoded = encode(read(spark, folder, "documents").select("doc_id", "text"), "text", tokenizer_model())
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """SentencePiece token ids of every document, and the SHA-256 of the text that they decode to."""
+    model = tokenizer_model()
+    encoded = encode(read(spark, folder, "documents").select("doc_id", "text"), "text", model)
+    decoded = decode(encoded.withColumn("ids", F.col("token_ids")), "ids", model)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                          F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

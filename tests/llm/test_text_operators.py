@@ -1,5 +1,6 @@
 """Text operators against the tokenizer library, brute force and held-out labels, on small made-up rows."""
 
+import hashlib
 import os
 import random
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from strata.llm.jaccard_join import Similarity, one_of_each_group, similar_groups
-from strata.llm.jobs import language_of_documents, tokenizer_model, toxicity_of_documents
+from strata.llm.jobs import language_of_documents, tokenizer_model, tokens_of_documents, toxicity_of_documents
 from strata.llm.language_id import fit_languages, label_languages
 from strata.llm.sentencepiece_codec import decode, encode
 from strata.llm.token_count import count_tokens
@@ -58,6 +59,16 @@ def test_chunked_encoding_equals_the_library(spark, model, library):
         assert row.text == (texts[row.doc_id] or "").replace("▁", " ")
 
 
+def test_tokens_of_documents_decode_to_their_texts(spark, library, tmp_path):
+    spark.createDataFrame(list(enumerate(ODD_TEXTS)), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tokens_of_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(ODD_TEXTS)
+    for row in found:
+        text = ODD_TEXTS[row.doc_id] or ""
+        assert row.token_ids == library.encode(text)
+        assert row.decoded_sha256 == hashlib.sha256(text.replace("▁", " ").encode()).hexdigest()
+
+
 def test_languages_of_spans(spark):
     known = [("the house and the garden are near the river", "en"), ("das haus und der garten sind nicht weit", "de"),
              ("дом и сад стоят у реки", "ru"), (None, "en"), ("the", None)]
