@@ -50,6 +50,23 @@ def with_columns_from(df: DataFrame, text: str, schema: str, start: Callable[[],
     return df.mapInArrow(run, StructType([*kept, *added.fields]))
 
 
+HEAVY_KEYS = 1000  # a key with more than this part of all rows is joined by broadcast: fewer than this many can be
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` to ``groups``, which has one row per ``key`` of ``rows`` and in ``size`` its number of rows.
+
+    A key with over a thousandth of all rows would fill a task of its own.  There are fewer than a thousand
+    such keys, so they are broadcast and their rows stay where they are; the rest is joined by a shuffle.  NULL
+    is a key like any other.  Both inputs should be stored tables, since each is read twice.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    known, heavy = groups.withColumnRenamed(key, "_key"), F.col(size) * HEAVY_KEYS > total
+    match, common = F.col(key).eqNullSafe(F.col("_key")), F.broadcast(known.filter(heavy))
+    others = rows.join(common.select("_key"), match, "left_anti").join(known.filter(~heavy), match)
+    return rows.join(common, match).unionByName(others).drop("_key")
+
+
 FILTER_WORDS = 1 << 17  # 64-bit words of a membership filter: at most a few MB, whatever the input
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,20 @@ from pyspark.sql import functions as F
 
 from strata.llm.chat_format import conversation_digests
 from strata.llm.embedding_dedup import link_embeddings
+from strata.llm.filter_audit import audit_orders, count_repeats, measure_texts
+from strata.llm.grouping import join_groups
 from strata.llm.jaccard_join import Similarity, similar_groups
 from strata.llm.language_id import fit_languages, label_languages
+from strata.llm.line_quality import judge_quality
 from strata.llm.neighbour_search import nearest_neighbours
 from strata.llm.sentencepiece_codec import decode, encode
 from strata.llm.source_mixing import mix_sources, word_count
 from strata.llm.token_count import count_tokens, read_model
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.llm.url_filter import judge_urls
+from strata.llm.vector_codes import compress_vectors
+from strata.operators import HotKeys, skew_safe_join
+from strata.operators.materialize import materialize
 
 URL_RULES = [  # host, path, verdict
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -112,3 +119,46 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their formatted text."""
     return conversation_digests(turns)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order in which they can run.
+
+    A: under 100 words.  B: under 80 % different words.  C: over 10 % capitals.  D: any of ``#$%&*|``.  E: a copy of an
+    earlier document.
+    """
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"))
+    m = lambda name: F.col(f"measures.{name}")
+    measured = measure_texts(docs).select(
+        "doc_id", "part", "content", (m("n_words") < 100).alias("a"), (100 * m("n_distinct") < 80 * m("n_words")).alias("b"),
+        (100 * m("n_capitals") > 10 * m("n_points")).alias("c"), (m("n_symbols") > 0).alias("d"))
+    labels = (read(spark, folder, "labels").groupBy(F.col("doc_id").alias("_doc"))
+              .agg(F.coalesce(F.max("quality") == 1, F.lit(False)).alias("good"), F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic")))
+    known = skew_safe_join(measured, labels, F.col("doc_id"), F.col("_doc"), hot=HotKeys())
+    profile = ["part", "a", "b", "c", "d", "good", "toxic"]
+    counts = count_repeats(materialize(known, "filter-verdicts"), "doc_id", "content", profile, "e")
+    return audit_orders(counts, "part", {x.upper(): F.col(x) for x in "abcde"}, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures and quality verdict of every document; its source is its host."""
+    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
+    return judge_quality(docs).select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                      "base_failed", "kept", "shared_words")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, its label's summed error, and a digest of the codebooks."""
+    made = None
+    for rows, books in compress_vectors(read(spark, folder, "embeddings").select("vec_id", "embedding", "label"), "vec_id", "embedding"):
+        code = F.array_join(F.transform("entry", lambda e: F.lower(F.lpad(F.hex(e), 2, "0"))), "")
+        error = F.aggregate("distance", F.lit(0).cast("long"), lambda a, b: a + b)
+        digest = hashlib.sha256(books.text().encode()).hexdigest()
+        part = rows.select("row.vec_id", "row.label", code.alias("code"), error.alias("error"), F.lit(digest).alias("codebooks_sha256"))
+        made = part if made is None else made.union(part)
+    if made is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    labels = materialize(made.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("size")), "label-errors")
+    return join_groups(made, labels, "label", "size").select("vec_id", "code", "error", "label_error", "codebooks_sha256")
