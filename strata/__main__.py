@@ -19,11 +19,14 @@ import argparse
 import datetime as dt
 import sys
 
-from strata.plans import deliveries, exploration, layers, loads, quality, reports
+from strata.plans import (
+    assortment, catchup, changes, daily, deliveries, events, exploration, layers, loads, quality, reports,
+)
 from strata.session import build_session
 from strata.streaming import jobs as streams
 
-MODULES = [layers, loads, reports, exploration, quality, deliveries, streams]
+MODULES = [layers, loads, reports, exploration, quality, deliveries, catchup, daily, changes,
+           assortment, events, streams]
 
 
 def jobs() -> dict:

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -34,19 +34,20 @@ class HotKeys:
 
 # Sampled rows per key share: a key just at the share is then seen about this often.
 HITS_AT_SHARE = 100
+HOT_PARTITIONS = 4  # a key is hot from this many shuffle partitions' part of the rows
 
 
 def hot_keys_of(df: DataFrame, keys: list[Column], share: float | None = None,
                 sample_fraction: float | None = None, min_hits: int = 20, seed: int = 17) -> list[HotKeys]:
     """For each of ``keys``, the values holding at least ``share`` of the rows, from one sampled pass.
 
-    ``share`` defaults to one shuffle partition's part of the rows (1% at most), so no value that
-    would outweigh a partition is overlooked on a large cluster.  At most ``1 / share`` values per key
+    ``share`` defaults to the part of the rows that ``HOT_PARTITIONS`` shuffle partitions hold (1% at most), so no
+    value that would hold up a large cluster is overlooked.  At most ``1 / share`` values per key
     qualify, which bounds what reaches the driver.  A miss only costs balance, never correctness.
     """
     rows = df.count()
     if share is None:
-        share = min(0.01, 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        share = min(0.01, HOT_PARTITIONS / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if sample_fraction is None:
         sample_fraction = min(1.0, HITS_AT_SHARE / share / max(rows, 1))
     total = max(rows * sample_fraction, 1.0)
@@ -60,7 +61,7 @@ def hot_keys_of(df: DataFrame, keys: list[Column], share: float | None = None,
         if value is None:
             found[at].null_share = min(1.0, row["n"] / total)
         else:
-            whole = isinstance(picked.schema[at].dataType, IntegralType)
+            whole = isinstance(picked.schema[at].dataType, T.IntegralType)
             found[at].shares[int(value) if whole else value] = row["n"] / total
     return found
 
@@ -75,6 +76,12 @@ def _buckets(share: float, partitions: int) -> int:
     return max(2, min(partitions, math.ceil(share * partitions * 2)))
 
 
+def will_broadcast(df: DataFrame) -> bool:
+    """True when the planner's size estimate of ``df`` is within the session's broadcast threshold."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 JOIN_KEY, JOIN_SALT = "_join_key_l", "_join_salt_l"
 
 
@@ -112,11 +119,14 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     l = left.withColumn(lk, left_key)
     null_buckets = _buckets(max(hot.null_share, 1.0 / p), p)
     spread = F.when(F.col(lk).isNull(), F.lit(null_buckets))
-    if hot.shares:
-        sizes = F.create_map(*[x for k, s in hot.shares.items() for x in (F.lit(k), F.lit(_buckets(s, p)))])
-        spread = spread.otherwise(F.try_element_at(sizes, F.col(lk)))
-        replicate = F.sequence(F.lit(0), F.try_element_at(sizes, F.col(rk)) - 1)
-        r = r.withColumn(rs, F.explode(F.coalesce(replicate, F.array(F.lit(0)))))
+    if hot.shares and not will_broadcast(r):  # a broadcast table meets hot keys where they are
+        # Few rows (at most 1 / share), joined on both sides: the plan stays as small as without hot keys.
+        kind = T.StructType([T.StructField("_hot_key", l.schema[lk].dataType), T.StructField("_buckets", T.IntegerType())])
+        table = F.broadcast(spark.createDataFrame([(k, _buckets(s, p)) for k, s in hot.shares.items()], kind))
+        l = l.join(table, F.col(lk) == F.col("_hot_key"), "left")
+        spread = spread.otherwise(F.col("_buckets"))
+        r = (r.join(table, F.col(rk) == F.col("_hot_key"), "left")
+             .withColumn(rs, F.explode(F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1))))
     else:
         r = r.withColumn(rs, unsalted)
     # A hash of the row's own columns: a stage that runs again salts every row alike.

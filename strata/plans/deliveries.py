@@ -155,13 +155,13 @@ class IncrementalSalesLoad:
         return count
 
 
-def progress_root(w, name: str) -> str:
+def progress_root(w, name: str, table: str = "extract_lines") -> str:
     """Folder of a load's progress and output, found again by later sessions.
 
     It belongs to the landing table's oldest file: new files continue the load, and a table
     written anew starts another one.
     """
-    path = w.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{w.folder.rstrip('/')}/extract_lines.parquet")
+    path = w.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{w.folder.rstrip('/')}/{table}.parquet")
     fs = path.getFileSystem(w.spark.sparkContext._jsc.hadoopConfiguration())
     files = [(s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in fs.listStatus(path)]
     oldest = min(f for f in files if not f[1].startswith(("_", ".")))

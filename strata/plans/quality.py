@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
-    country, crm_gender, erp_gender, int_to_date, marital_status, match_key, product_line,
-    repaired_price, repaired_sales,
+    align_customer_number, country, crm_gender, erp_gender, int_to_date, marital_status, match_key, product_line,
+    remove_hyphens, repaired_price, repaired_sales,
 )
 from strata.functions.dates import is_valid_int_date
 from strata.operators import derive_end_dates
+from strata.operators.similar import nearest_texts
 from strata.plans.jobs import over_folder
 from strata.schemas import BRONZE, SOURCE_ORDER
 from strata.session import LOAD_TIME
@@ -177,7 +178,7 @@ def dq_product_dates(w):
 def dq_dimension_key_duplicates(w):
     """Natural keys held by more than one dimension row, which multiply fact rows."""
     def dupes(df, dimension, natural, key):
-        return (df.groupBy(natural.alias("natural_key"))
+        return (df.filter(natural.isNotNull()).groupBy(natural.alias("natural_key"))
                 .agg(F.count(F.lit(1)).alias("rows"), F.min(key).alias("min_key"), F.max(key).alias("max_key"))
                 .filter(F.col("rows") > 1)
                 .select(F.lit(dimension).alias("dimension"), "natural_key", "rows", "min_key", "max_key"))
@@ -209,6 +210,30 @@ def erp_customers_without_crm(w):
     return orphans(w.demographics, "erp_cust_az12").unionByName(orphans(w.locations, "erp_loc_a101"))
 
 
+@over_folder
+def erp_customer_match_proposals(w):
+    """The nearest CRM customers for ERP customer numbers that match none, at most two typing errors away.
+
+    Proposed are only customers to whom no row of the same ERP source belongs already.
+    """
+    customers = w.customers.select("cst_id", "cst_key", match_key(F.col("cst_key")).alias("key")).filter(F.col("key").isNotNull())
+
+    def proposals(table, align):
+        rows = w.raw(table).select("cid", match_key(align(F.col("cid"))).alias("_cid")).filter(F.col("cid").isNotNull())
+        plain = F.trim(F.replace(F.upper("cid"), F.lit("-"), F.lit("")))
+        marked = F.instr(plain, "AW")
+        number = F.when(marked > 0, F.substring(plain, marked, F.length(plain))).otherwise(plain)
+        lost = rows.join(customers, F.col("_cid") == F.col("key"), "left_anti").select(number.alias("erp_number"))
+        free = customers.join(rows, F.col("_cid") == F.col("key"), "left_anti")
+        found = nearest_texts(lost, free.select("key")).join(free, F.col("target") == F.col("key"))
+        counts = found.groupBy(F.col("query").alias("_query")).agg(F.count(F.lit(1)).alias("proposals"))
+        return found.join(counts, F.col("query") == F.col("_query")).select(
+            F.lit(table).alias("source"), F.col("query").alias("erp_number"), F.col("cst_id").alias("customer_id"),
+            F.col("cst_key").alias("customer_number"), "distance", "proposals")
+
+    return proposals("erp_cust_az12", align_customer_number).unionByName(proposals("erp_loc_a101", remove_hyphens))
+
+
 @over_folder
 def gender_source_conflicts(w):
     """Customers whose known CRM and ERP genders disagree."""

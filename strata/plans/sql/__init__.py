@@ -9,6 +9,7 @@ the source tables under their names.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -25,6 +26,9 @@ def available() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete statement for ``name``: the layer views followed by its body."""
-    body = _read(name).rstrip(";")
+    """The complete statement for ``name``: the layer views followed by its body.
+
+    ``@other`` in a body stands for the body of another statement in this folder.
+    """
+    body = re.sub(r"@(\w+)", lambda m: f"({_read(m[1])})", _read(name))
     return f"WITH {_read('warehouse')}\nSELECT * FROM (\n{body}\n) AS result"

@@ -1,25 +1,29 @@
 """A warehouse over one folder of source extracts.
 
 ``Warehouse`` wires the silver jobs, the stored dimensions and the fact for
-one input folder.  The dimensions are stored once (below the checkpoint
-folder) and the fact is built from those stored copies, so keys never shift
-between readers.  The denormalised fact is stored too: reports read it, with
+one input folder.  The dimensions are stored once per state of the extracts
+(below the checkpoint folder) and the fact is built from those stored copies, so
+keys never shift between readers.  Later sessions read what is stored.  The denormalised fact is stored too: reports read it, with
 column pruning, instead of repeating the dimension lookups.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import materialize
 from strata.operators.publish import VersionedTable
 from strata.plans import gold, silver
+from strata.schemas import BRONZE
 from strata.session import LOAD_TIME, storage_root
 from strata.sources import read_source
+from strata.sources.tables import LANDING_TABLES
 
+DERIVED_RULES = 1  # raise this when the rules of a stored derived table change, so that it is built anew
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, load_time: _dt.datetime = LOAD_TIME):
@@ -34,6 +38,30 @@ class Warehouse:
         """A stored table of this folder's warehouse, the same in every session."""
         return VersionedTable(self.spark, f"{storage_root(self.spark, self.folder)}/{layer}/{name}")
 
+    def stored(self, name: str, build: Callable[[], DataFrame], deliveries: bool = False) -> DataFrame:
+        """A table derived from the extracts, stored once for their present state and read by every later session.
+
+        With ``deliveries`` it also depends on the delivered files.
+        """
+        table = self.table(f"derived/{self.delivered_state if deliveries else self.state}", name)
+        if table.current() is None:
+            table.publish(build())
+        return table.read()
+
+    def _state_of(self, tables) -> str:
+        files = [s for s in source_state(self.spark, self.folder) if s[0].split(".")[0] in tables]
+        return hashlib.sha256(repr((files, self.load_time, DERIVED_RULES)).encode()).hexdigest()[:16]
+
+    @cached_property
+    def state(self) -> str:
+        """Identifies the six extracts as they are, the load time, and the rules that derived tables follow."""
+        return self._state_of(BRONZE)
+
+    @cached_property
+    def delivered_state(self) -> str:
+        """As ``state``, with the delivered files."""
+        return self._state_of([*BRONZE, *LANDING_TABLES])
+
     # silver ---------------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:
@@ -62,17 +90,17 @@ class Warehouse:
     # gold -----------------------------------------------------------------
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return materialize(gold.dim_customers(self.customers, self.demographics, self.locations),
-                           "dim_customers")
+        return self.stored("dim_customers",
+                           lambda: gold.dim_customers(self.customers, self.demographics, self.locations))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return materialize(gold.dim_products(self.products, self.categories), "dim_products")
+        return self.stored("dim_products", lambda: gold.dim_products(self.products, self.categories))
 
     @cached_property
     def dim_products_history(self) -> DataFrame:
-        return materialize(gold.dim_products_history(self.products, self.categories),
-                           "dim_products_history")
+        return self.stored("dim_products_history",
+                           lambda: gold.dim_products_history(self.products, self.categories))
 
     @cached_property
     def hot_keys(self):
@@ -83,11 +111,12 @@ class Warehouse:
         """The stored denormalised fact, built from the stored dimensions, plus the
         order lines' natural keys (for referential checks) and source-line
         identity (for repeatable sampling)."""
-        sales = silver.silver_sales(self.raw("crm_sales_details", line_id=True), self.load_time,
-                                    keep=["_line_id"])
-        df = gold.fact_sales_enriched(sales, self.dim_products, self.dim_customers,
-                                      hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
-        return materialize(df, "fact_lines")
+        def build() -> DataFrame:
+            sales = silver.silver_sales(self.raw("crm_sales_details", line_id=True), self.load_time,
+                                        keep=["_line_id"])
+            return gold.fact_sales_enriched(sales, self.dim_products, self.dim_customers,
+                                            hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
+        return self.stored("fact_lines", build)
 
     @property
     def fact_sales_enriched(self) -> DataFrame:

@@ -46,6 +46,10 @@ SOURCE_ORDER = [
 EXTRACT_LINES = _schema(
     ("batch_id", L), ("file_name", S), ("line_no", I), ("line", S), ("received_at", TS))
 
+# Events of the web shop's users, with free-form JSON properties.
+EVENTS = _schema(
+    ("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", T.DoubleType()), ("props", S))
+
 STAMP = ("dwh_create_date", TS)
 
 SILVER = {

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.materialize import materialize
-from strata.schemas import BRONZE, EXTRACT_LINES
+from strata.schemas import BRONZE, EVENTS, EXTRACT_LINES
 
 LANDING_TABLES = ("extract_lines", "catchup_lines")  # daily and weekly deliveries, as raw lines
+SCHEMAS = {**BRONZE, **{t: EXTRACT_LINES for t in LANDING_TABLES}, "events": EVENTS}
 
 
 def _path(folder: str, table: str) -> str:
@@ -28,7 +29,7 @@ def read_source(spark: SparkSession, folder: str, table: str, line_id: bool = Fa
     ``line_id=True`` adds ``_line_id``, a hash of the file and the row's index
     in it: a stable identity of each source row, whatever the partitioning.
     """
-    schema = EXTRACT_LINES if table in LANDING_TABLES else BRONZE[table]
+    schema = SCHEMAS[table]
     df = spark.read.parquet(_path(folder, table))
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if line_id:

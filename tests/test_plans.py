@@ -20,7 +20,7 @@ def test_row_level_silver_jobs_do_not_shuffle(spark, mid_dir, name):
 def test_small_dimensions_are_broadcast_into_the_fact(spark, mid_dir):
     w = warehouse(spark, mid_dir)
     plan = _plan(gold.fact_sales(w.sales, w.dim_products, w.dim_customers, hot=w.hot_keys))
-    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("BroadcastHashJoin [_join_key_l") == 2
     assert "SortMergeJoin" not in plan
 
 
@@ -60,3 +60,21 @@ def test_lookups_spread_null_keys_and_share_partitioning(spark, mid_dir):
     assert len(joins) == 2 and all("_join_salt_l" in line for line in joins)
     executed = df._jdf.queryExecution().executedPlan().toString()
     assert executed.count("Exchange hashpartitioning(_join_key_l") <= 1
+
+
+def test_hot_keys_are_a_table_and_not_an_expression(spark, mid_dir):
+    w = warehouse(spark, mid_dir)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.fact_sales(w.sales, w.dim_products, w.dim_customers, hot=w.hot_keys)
+        assert w.hot_keys[1].shares and "_hot_key" in _plan(fact) and "element_at" not in _plan(fact)
+        assert fact.exceptAll(w.fact_sales).count() == 0 and fact.count() == w.fact_sales.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_another_session_reads_the_stored_fact(spark, small_dir):
+    from strata.plans.warehouse import Warehouse
+    first, later = (Warehouse(spark, small_dir).fact_lines.inputFiles() for _ in range(2))
+    assert first == later
