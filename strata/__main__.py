@@ -62,12 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "build":
         load_time = args.load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if args.csv:
-            loads.load_bronze_tables(spark, args.sources, args.root, source_format="csv")
-            loads.load_silver_tables(spark, loads.read_layer(spark, args.root, "bronze"), args.root, load_time)
-            counts = loads.build_star_schema(spark, args.root, args.prefix)
-        else:
-            counts = loads.build_warehouse_at(spark, args.sources, args.root, args.prefix, load_time)
+        counts = loads.build_warehouse_at(spark, args.sources, args.root, args.prefix, load_time,
+                                          source_format="csv" if args.csv else "parquet")
         for row in counts.collect():
             print(f"{row['table_name']}\t{row['rows']}")
         return 0

@@ -5,8 +5,8 @@ A table is a folder with ``data/version=<v>/`` sub-folders and a
 and publish it only after the write succeeded; readers read the last
 published version.  A failed or interrupted write therefore leaves the
 previous contents in place, and a rerun replaces rather than appends.
-Nothing is ever deleted; old versions can be expired by retention outside
-the jobs.
+Old versions stay until ``expire`` removes them, which touches only versions that
+the same run of the program published.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ def check_schema(df: DataFrame, declared: StructType) -> None:
         raise WrongSchema(f"declared {wanted}, found {found}")
 
 
+_published_here: set[str] = set()  # data folders that this run of the program wrote and published
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -69,8 +72,32 @@ class VersionedTable:
         stream = fs.create(marker, False)
         stream.write(json.dumps({"version": version, "rows": rows}).encode())
         stream.close()
+        _published_here.add(self.data_path(version))
         return rows
 
+    def rows(self, version: str) -> int:
+        """Number of rows of a published version, as noted when it was written."""
+        fs, marker = self._fs(f"{self.path}/published/{version}")
+        stream = fs.open(marker)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))["rows"]
+        finally:
+            stream.close()
+
+    def expire(self, keep: int = 2) -> list[str]:
+        """Remove all but the newest ``keep`` versions (at least one), and return the removed ones.
+
+        Versions that another run of the program published stay, as does everything else in the table's folder.
+        A version is first withdrawn and then deleted, so no reader finds a half-deleted one.
+        """
+        outdated = [v for v in self.versions()[:-max(keep, 1)] if self.data_path(v) in _published_here]
+        for version in outdated:
+            for place in (f"{self.path}/published/{version}", self.data_path(version)):
+                fs, path = self._fs(place)
+                fs.delete(path, True)
+            _published_here.remove(self.data_path(version))
+        return outdated
+
     def replace(self, df: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Publish ``df`` as the table's contents and read them back."""
         self.publish(df, schema=schema)

@@ -60,21 +60,45 @@ def test_rerun_replaces_and_failure_keeps_earlier_rows(spark, small_dir, tmp_pat
     assert VersionedTable(spark, f"{root}/silver/crm_sales_details").read().count() == before
 
 
-def test_refreshed_customer_keys_stay_stable(spark, mid_dir):
-    from strata.plans.layers import dim_customers
-    old = {(r["customer_id"], r["customer_key"]) for r in dim_customers(spark, mid_dir).collect()}
-    old_max = max(k for _, k in old)
+def test_refreshed_keys_stay_stable(spark, mid_dir):
+    from strata.plans.layers import dim_customers, dim_products_history
+    old = {("customer", r["customer_key"]): str(r["customer_id"]) for r in dim_customers(spark, mid_dir).collect()}
+    versions = dim_products_history(spark, mid_dir).count()
     rows = loads.incremental_gold_stable_keys(spark, mid_dir).collect()
-    keys = [r["customer_key"] for r in rows]
-    assert len(keys) == len(set(keys))
-    for r in rows:
-        if r["key_status"] == "kept":
-            assert (r["customer_id"], r["customer_key"]) in old
-        else:
-            assert r["customer_key"] > old_max
-    new = sorted(r["customer_key"] for r in rows if r["key_status"] == "new")
-    assert new == list(range(old_max + 1, old_max + 1 + len(new)))
-    assert {cid for cid, _ in old} <= {r["customer_id"] for r in rows}
+    keys = {(r["dimension"], r["surrogate_key"]): r["natural_key"] for r in rows}
+    assert len(keys) == len(rows) and all(keys[k] == v for k, v in old.items() if k in keys)
+    top = max(k for _, k in old)
+    new = sorted(r["surrogate_key"] for r in rows if r["dimension"] == "customer" and r["key_status"] == "new")
+    assert new == list(range(top + 1, top + 1 + len(new))) and len(new) > 0
+    assert set(old.values()) <= {r["natural_key"] for r in rows}
+    assert sum(r["dimension"] == "product version" for r in rows) == versions
+    again = loads.incremental_gold_stable_keys(spark, mid_dir).collect()
+    assert {(r["dimension"], r["surrogate_key"]): r["natural_key"] for r in again} == keys
+    assert all(r["key_status"] == "kept" for r in again)
+
+
+def test_a_changed_row_swaps_no_keys(spark):
+    # Made-up dimension: one customer has two rows, because an ERP table lists them twice.
+    schema = "k long, id long, gender string, birth string"
+    old = spark.createDataFrame([(1, 10, "F", None), (2, 10, "M", None), (3, 11, "M", "x"), (4, None, "M", "y")], schema)
+    new = spark.createDataFrame([(10, "A", None), (10, "M", None), (11, "M", "x"), (12, "F", "z"), (None, "M", "y")], "id long, gender string, birth string")
+    found = sorted(tuple(r) for r in loads.refresh_keys(old, new, "id", "k").drop("birth").fillna(-1, ["id"]).collect())
+    assert found == [(1, 10, "A", "kept"), (2, 10, "M", "kept"), (3, 11, "M", "kept"), (4, -1, "M", "kept"), (5, 12, "F", "new")]
+
+
+def test_only_outdated_versions_of_this_run_expire(spark, small_dir, tmp_path):
+    from strata.operators.publish import VersionedTable
+    rows = loads.expire_table_versions(spark, small_dir).collect()
+    assert len(rows) == 12 and {str(r["load_time"])[:10] for r in rows} == {"2025-01-02", "2025-01-03"}
+    assert all(r["is_current"] == (r["load_time"].day == 3) for r in rows)
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    for n in range(4):
+        table.publish(spark.range(n))
+    (tmp_path / "t/data/notes.txt").write_text("not a version")
+    foreign = tmp_path / "t/published/0-of-another-run"
+    foreign.write_text("{}")
+    assert len(table.expire(2)) == 2 and table.expire(2) == [] and table.read().count() == 3
+    assert (tmp_path / "t/data/notes.txt").exists() and foreign.exists() and len(table.versions()) == 3
 
 
 def test_keys_do_not_depend_on_partitioning(spark, mid_dir):
