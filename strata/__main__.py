@@ -20,13 +20,14 @@ import datetime as dt
 import sys
 
 from strata.plans import (
-    assortment, catchup, changes, daily, deliveries, events, exploration, layers, loads, quality, reports,
+    assortment, catchup, changes, clustered, daily, deliveries, events, exploration, forecast, layers, loads, quality,
+    reports,
 )
 from strata.session import build_session
 from strata.streaming import jobs as streams
 
 MODULES = [layers, loads, reports, exploration, quality, deliveries, catchup, daily, changes,
-           assortment, events, streams]
+           assortment, events, clustered, forecast, streams]
 
 
 def jobs() -> dict:
