@@ -29,13 +29,17 @@ _STARTS = np.array(sorted(SCRIPTS))
 _SCRIPT_OF_RANGE = np.array([_NAMES.index(SCRIPTS[s]) for s in sorted(SCRIPTS)])
 BUCKETS = 1 << 17  # hashed trigrams
 BLOCK_CHARS = 1 << 20  # characters handled at once
-_letters: list[np.ndarray] = []
+PIECE_LETTERS = 1 << 18  # letters whose scores are held at once
+_tables: list[np.ndarray] = []
 
 
-def _is_letter() -> np.ndarray:
-    if not _letters:
-        _letters.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
-    return _letters[0]
+def _letter_tables() -> list[np.ndarray]:
+    """Per code point: whether it is a letter, and its small form where that is one code point too (else itself)."""
+    if not _tables:
+        small = (chr(i).lower() for i in range(0x110000))
+        _tables.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
+        _tables.append(np.fromiter((ord(x) if len(x) == 1 else i for i, x in enumerate(small)), np.uint32, 0x110000))
+    return _tables
 
 
 @dataclass
@@ -56,11 +60,8 @@ def find_words(texts: list[str]) -> Words:
     offset = np.r_[0, np.cumsum(lengths)]
     joined = "\n".join(texts) + "\n"
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = _is_letter()[points]
-    # Capital and small letters count alike where lower-casing keeps the length.
-    lowered = joined.lower()
-    if len(lowered) == len(joined):
-        points = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32)
+    is_letter, small = _letter_tables()
+    letters, points = is_letter[points], small[points]
     padded = np.r_[np.uint32(0), np.where(letters, points, 0).astype(np.uint32), np.uint32(0)]
     at = np.flatnonzero(letters)
     mixed = padded[at] * np.uint32(0x9E3779B1) ^ padded[at + 1] * np.uint32(0x85EBCA77) ^ padded[at + 2] * np.uint32(0xC2B2AE3D)
@@ -82,7 +83,11 @@ class LanguageModel:
     def word_scores(self, words: Words) -> np.ndarray:
         if not len(words.first):
             return np.zeros((0, len(self.languages)), np.float32)
-        scores = np.add.reduceat(self.weights[words.bucket], words.first, axis=0)
+        ends = np.r_[words.first[1:], len(words.bucket)]
+        cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(PIECE_LETTERS, len(words.bucket), PIECE_LETTERS)), len(ends)])
+        scores = np.concatenate([
+            np.add.reduceat(self.weights[words.bucket[words.first[a]:ends[b - 1]]], words.first[a:b] - words.first[a], axis=0)
+            for a, b in zip(cuts, cuts[1:])])
         usable = self.allowed[words.script]
         return np.where(usable | ~usable.any(1, keepdims=True), scores, np.float32(-1e4))
 
