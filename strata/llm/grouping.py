@@ -88,14 +88,15 @@ def likely_members(df: DataFrame, value: Column, members: DataFrame) -> DataFram
             .filter(F.expr("(_bits & shiftleft(1L, _bit)) <> 0")).select(*df.columns))
 
 
-def in_tiles(df: DataFrame, group: str, weight: Column, row_hash: Column, capacity: int) -> DataFrame:
+def in_tiles(df: DataFrame, group: str, weight: Column, row_hash: Column, capacity: int, least: int = 0) -> DataFrame:
     """Split heavy groups so that any two of their rows still meet in one task.
 
     Adds ``task`` (the unit to process together) and ``tile``.  A group whose summed ``weight`` is
     within ``capacity`` is one tile.  A heavier one is hashed into n tiles, and each row is sent to
-    the n pairings of its tile with every tile, its own included.
+    the n pairings of its tile with every tile, its own included.  Groups below the weight ``least`` are left out.
     """
-    totals = (df.groupBy(group).agg(F.sum(weight).alias("_total"))
+    summed = df.groupBy(group).agg(F.sum(weight).alias("_total"))
+    totals = ((summed.filter(F.col("_total") >= least) if least else summed)
               .select(F.col(group).alias("_g"), F.ceil(F.col("_total") / capacity).cast("int").alias("_n")))
     joined = df.join(totals, df[group] == F.col("_g")).withColumn("_n", F.greatest("_n", F.lit(1)))
     tiled = joined.withColumn("tile", F.pmod(row_hash, F.col("_n")).cast("int"))

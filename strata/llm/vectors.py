@@ -26,9 +26,11 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def sample_matrix(table: DataFrame, vector: str, rows: int) -> np.ndarray:
-    """Unit vectors of a bounded sample, of the length that most of the sampled vectors have."""
+    """Unit vectors of a bounded sample of equally long vectors."""
     found = bounded_sample(table.select(vector), F.col(vector), rows).toPandas()[vector]
-    if not len(found):
-        return np.zeros((0, 1))
-    usual = found.map(len).mode().iat[0]
-    return unit_rows(matrix(found[found.map(len) == usual]))
+    return unit_rows(matrix(found)) if len(found) else np.zeros((0, 1))
+
+
+def lengths_of(table: DataFrame, vector: str) -> list[int]:
+    """The different lengths of the vectors, smallest first."""
+    return sorted(r[0] for r in table.select(F.size(vector)).distinct().collect())
