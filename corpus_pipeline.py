@@ -21,20 +21,31 @@ from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.session import checkpoint_root
 
 
+def _packed(docs: DataFrame, *beside: str) -> DataFrame:
+    """``text`` and the columns ``beside`` it, with all others in a struct, where their names can't clash with a stage's own."""
+    plain = ["text", *beside]
+    return docs.select(*plain, F.struct(*[c for c in docs.columns if c not in plain]).alias("_doc"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, **changed) -> DataFrame:
+    """The columns of ``docs`` again, in order, with those in ``changed`` replaced."""
+    inside = found.schema["_doc"].dataType.names
+    return found.select(*[changed.get(c, F.col(f"_doc.`{c}`") if c in inside else F.col(c)).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without any letter, which have no language, and fills in missing languages.
 
     If no document has a language to learn from, the missing ones stay NULL.
     """
-    found = label_languages(docs, fit_languages(docs), drop_text=False)
-    named = found.filter(F.size("spans") > 0).withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und"))))
-    return named.select(*docs.columns)
+    found = label_languages(_packed(docs), fit_languages(docs), drop_text=False).filter(F.size("spans") > 0)
+    return _unpacked(found, docs, lang=F.coalesce("_doc.lang", F.nullif("lang_pred", F.lit("und"))))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the toxicity score marks."""
     model = fit_toxicity(labelled_texts(docs, read(spark, folder, "labels")))
-    return score_toxicity(docs, model, drop_text=False).filter("predicted = 0").select(*docs.columns)
+    return _unpacked(score_toxicity(_packed(docs), model, drop_text=False).filter("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that sources come near their target weights."""
-    mixed = mix_sources(docs, word_count(F.col("text")), [F.col("doc_id"), F.xxhash64("text")])
-    return repeat_rows(mixed).select(*docs.columns)
+    mixed = mix_sources(_packed(docs, "source"), word_count(F.col("text")), [F.col("_doc.doc_id"), F.xxhash64("text")])
+    return _unpacked(repeat_rows(mixed), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from strata.llm.grouping import with_columns_from
 
 SPACE = "▁"
 KEPT_WORDS = 400_000  # counts that a Python worker remembers before it starts afresh
+KEPT_LENGTH = 48      # longer words, such as whole sentences of a script without spaces, are counted anew
 _AFTER_WORD = re.compile(r"(?<=[^ ]) ")
 _loaded: dict[bytes, sentencepiece.SentencePieceProcessor] = {}
 
@@ -61,7 +62,9 @@ class WordCounts(dict):
         self[""] = 1  # a single space at the end of a text
 
     def __missing__(self, word: str) -> int:
-        count = self[word] = len(self.processor.encode(word))
+        count = len(self.processor.encode(word))
+        if len(word) <= KEPT_LENGTH:
+            self[word] = count
         return count
 
     def of_text(self, text: str | None) -> int:

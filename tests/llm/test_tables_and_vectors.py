@@ -109,8 +109,13 @@ def test_linked_embeddings_equal_brute_force(spark):
     good, cosines = _cosines(rows)
     linked = {r[0]: {s[0] for j, s in enumerate(good) if cosines[i, j] >= 0.98 and s[0] != r[0] and s[2] == r[2] is not None}
               for i, r in enumerate(good)}
-    total = sum(map(len, linked.values()))
-    assert len(found) == len(rows) and sum(r.n_links for r in found.values()) == total
+    groups = {i: {i} for i, _, _ in rows}
+    for i, others in linked.items():
+        for j in others:
+            merged = groups[i] | groups[j]
+            groups.update(dict.fromkeys(merged, merged))
+    assert len(found) == len(rows)
+    assert all(r.n_links == len(linked.get(i, ())) and r.component_id == min(groups[i]) for i, r in found.items())
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(500, 506))
 
 
@@ -125,3 +130,38 @@ def test_near_copies_in_one_direction_are_linked(spark):
     rows = [(i, v.tolist(), 1) for i, v in enumerate(np.vstack([units, copies]))]
     table = spark.createDataFrame(rows, "vec_id long, vec array<double>, label int")
     assert link_embeddings(table, "vec_id", "vec", "label").filter("n_links = 1").count() == len(rows)
+
+
+def test_vectors_of_every_length_are_searched_and_linked(spark):
+    rows = [(i, [1.0, i / 10] if i % 3 else [1.0, 2.0, i / 100], 1) for i in range(12)]
+    table = spark.createDataFrame(rows, "vec_id long, vec array<float>, label int")
+    found = {(r.query_id, r.rank): r.vec_id for r in nearest_neighbours(table, "vec_id", "vec", F.col("vec_id") % 2 == 0, k=1).collect()}
+    assert {q for q, _ in found} == {0, 2, 4, 6, 8, 10} and found[0, 1] == 3 and found[6, 1] in (3, 9) and found[2, 1] == 1
+    components = {r.vec_id: r.component_id for r in link_embeddings(table, "vec_id", "vec", "label").collect()}
+    assert {components[i] for i in (0, 3, 6, 9)} == {0} and components[1] == components[2] == 1
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    # 455 different vectors at one cosine from the query: all ways to set 3 of 15 places.
+    from itertools import combinations
+    rows = [(0, [1.0] * 15)] + [(n, [float(i in places) for i in range(15)]) for n, places in enumerate(combinations(range(15), 3), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, vec array<double>")
+    found = nearest_neighbours(table, "vec_id", "vec", F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
+def test_tables_select_and_lose_little():
+    from strata.llm.embedding_dedup import codes, learn_rotation, table_shape
+    rng = np.random.default_rng(6)
+    units = rng.standard_normal((6000, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    bits, tables = table_shape(units, 1_000_000, 0.98)
+    made = codes(units, *learn_rotation(units, bits * tables), bits)
+    meet = np.mean([(made[i] == made[i + 1:]).any(1).mean() for i in range(0, 3000, 30)])
+    assert bits >= 12 and meet < 0.02
+
+
+def test_no_vectors_give_no_rows(spark):
+    table = spark.createDataFrame([], "vec_id long, vec array<double>, label int")
+    assert nearest_neighbours(table, "vec_id", "vec", F.lit(True)).count() == 0
+    assert link_embeddings(table, "vec_id", "vec", "label").count() == 0

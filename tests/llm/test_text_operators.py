@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -82,6 +83,38 @@ def test_languages_of_spans(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].spans) == ("und", 0.0, []) for i in (3, 4, 5))
 
 
+def test_a_text_does_not_change_the_language_of_others(spark):
+    # Made-up capitals; the small form of the added text's first letter has two code points.
+    known = spark.createDataFrame([("the house and the garden", "en"), ("das haus und der garten", "de")] * 4, "text string, lang string")
+    model = fit_languages(known)
+    texts = ["THE HOUSE AND THE GARDEN", "DAS HAUS UND DER GARTEN"]
+    label = lambda rows: {r.text: (r.lang_pred, r.score) for r in label_languages(
+        spark.createDataFrame([(x,) for x in rows], "text string").coalesce(1), model, drop_text=False).collect()}
+    alone, together = label(texts), label([*texts, "\u0130zmir"])
+    assert [alone[x][0] for x in texts] == ["en", "de"] and all(together[x] == alone[x] for x in texts)
+
+
+def test_best_path_equals_trying_every_path(monkeypatch):
+    from itertools import product
+    from strata.llm import language_id
+    rng = np.random.default_rng(3)
+    counts = np.array([3, 0, 5, 1])
+    scores = rng.integers(0, 20, (9, 3)).astype(np.float32)
+    model = language_id.LanguageModel(["a", "b", "c"], None, None, 7.0)
+    found, begin = model.best_path(scores, counts), 0
+    value = lambda part, path: sum(part[i, p] for i, p in enumerate(path)) - 7 * sum(x != y for x, y in zip(path, path[1:]))
+    for n in counts:
+        part = scores[begin:begin + n]
+        assert value(part, found[begin:begin + n]) == max(value(part, p) for p in product(range(3), repeat=n))
+        begin += n
+    # Long texts are scored in pieces, which changes nothing.
+    words = language_id.find_words(["several words of one text", "and of another one"])
+    whole = language_id.LanguageModel(["a", "b"], rng.random((language_id.BUCKETS, 2)).astype(np.float32), np.ones((len(language_id._NAMES), 2), bool), 1.0)
+    scored = whole.word_scores(words)
+    monkeypatch.setattr(language_id, "PIECE_LETTERS", 5)
+    assert (whole.word_scores(words) == scored).all()
+
+
 def test_documents_without_any_known_language_are_kept(spark):
     rows = [(1, "the garden"), (2, "12 дом и сад!"), (3, None), (4, "12 !"), (5, "")]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
@@ -156,3 +189,13 @@ def test_similar_groups_of_nothing(spark):
     rows = [(None, "same words in this text"), (7, "same words in this text"), (7, None)]
     found = similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.component_id for r in found] == [7, 7, 7]
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, small_dir):
+    from corpus_pipeline import STAGES
+    extra = {"size": 1, "target": "x", "score": 2, "spans": "y", "copies": 3, "matches": "z"}
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({k: F.lit(v) for k, v in extra.items()})
+    for name, stage in STAGES[:-1]:
+        found = stage(spark, docs, small_dir)
+        assert found.schema.names == docs.schema.names, name
+        assert [tuple(r) for r in found.select(*extra).distinct().collect()] == [tuple(extra.values())], name
