@@ -24,7 +24,7 @@ from strata.llm.vectors import has_direction, lengths_of, matrix, sample_matrix,
 from strata.operators.materialize import materialize
 
 TILE_ROWS = 1500
-ENTRY_ROWS = 64        # different vectors that an entry should hold
+ENTRY_ROWS = 256       # different vectors that an entry should hold
 MOST_TABLES = 64       # data that would need more gets shorter parts instead
 MISSED = 1e-5          # share of pairs at the least cosine that may meet in no table
 CENTRAL = 0.6          # nearer to the centre than this many times the longest link, signs are not relied on
