@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import keep_latest
@@ -89,14 +89,30 @@ def late_file_arrivals(w):
     return late_files(w.raw("extract_lines"))
 
 
+BUCKETS = 256  # parts in which the lines taken are filed by file name
+TAKEN = "batch_id bigint, file_name string, first_line int, last_line int, bucket int"
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """``lines`` of deliveries as ranges of consecutive line numbers: one row for a delivery taken whole."""
+    place = F.row_number().over(Window.partitionBy("batch_id", "file_name").orderBy("line_no"))
+    return (lines.select("batch_id", "file_name", "line_no").distinct().withColumn("_run", F.col("line_no") - place)
+            .groupBy("batch_id", "file_name", "_run").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("_run"))
+
+
 class IncrementalSalesLoad:
     """Appends newly delivered sales lines to an order-line folder, once each.
 
     Layout under ``root``: ``lines/run=<id>/`` holds the rows appended by one run, ``taken/run=<id>/`` the
-    delivered lines it took, ``quarantine/run=<id>/`` those of them that were rejected, and ``committed/<id>`` is an empty file made last.  Folders of a run without
+    delivered lines it took (as ranges per delivery), ``quarantine/run=<id>/`` those of them that were rejected, and ``committed/<id>`` is an empty file made last.  Folders of a run without
     that file (a run stopped half-way) are ignored, and the next run takes its lines again.  A delivery
     may be spread over several runs: each takes the lines not taken before.  Lines of a file that an
-    earlier delivery brought are a re-delivery and add nothing.  ``derive`` turns the accepted new lines into
+    earlier delivery brought are a re-delivery and add nothing.  What was taken is filed by file name, and a run reads only
+    the part that holds the files in its input, so it does not slow down as the load grows older.  ``derive`` turns the accepted new lines into
     the rows to append (by default the typed order lines themselves).
     """
 
@@ -126,13 +142,23 @@ class IncrementalSalesLoad:
         """Rejected lines of all committed runs, with the reason."""
         return self._read("quarantine")
 
+    def _taken(self, sales: DataFrame) -> DataFrame | None:
+        """Line ranges taken by committed runs, read only where the files of ``sales`` are kept."""
+        runs = self.committed()
+        if not runs:
+            return None
+        here = [r[0] for r in sales.select(_bucket()).distinct().collect()]  # at most BUCKETS numbers
+        stored = self.spark.read.schema(TAKEN).option("basePath", f"{self.root}/taken").parquet(
+            *[f"{self.root}/taken/run={run}" for run in runs])
+        return stored.filter(F.col("bucket").isin(here))
+
     def run(self, extract_lines: DataFrame, run_id: str | None = None) -> int:
         """Load every sales line not yet taken; returns the number of batches that had any."""
         run_id = run_id or uuid.uuid4().hex
         sales = extract_lines.filter(F.col("file_name").startswith(dv.SALES_PREFIX))
         batches = dv.first_deliveries(sales)
         wanted = ~F.col("redelivery")
-        taken = self._read("taken")
+        taken = self._taken(sales)
         if taken is not None:
             owners = taken.groupBy(F.col("file_name").alias("_file")).agg(F.min("batch_id").alias("_owner"))
             batches = batches.join(owners, F.col("file_name") == F.col("_file"), "left")
@@ -140,13 +166,15 @@ class IncrementalSalesLoad:
         new = (sales.select("batch_id", "file_name", "line_no")
                .join(batches.filter(wanted).select("batch_id", "file_name"), ["batch_id", "file_name"], "left_semi"))
         if taken is not None:
-            new = new.join(taken, ["batch_id", "line_no"], "left_anti")
+            known = taken.select(F.col("batch_id").alias("_batch"), "first_line", "last_line")
+            new = new.join(known, (F.col("batch_id") == F.col("_batch")) & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left_anti")
         folder = f"{self.root}/taken/run={run_id}"
-        new.select("batch_id", "file_name", "line_no").write.parquet(folder)
-        new = self.spark.read.parquet(folder)
-        count = new.select("batch_id").distinct().count()
+        line_ranges(new).withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(folder)
+        ranges = self.spark.read.schema(TAKEN).parquet(folder).select(F.col("batch_id").alias("_batch"), "first_line", "last_line")
+        count = ranges.select("_batch").distinct().count()
         if count:
-            delivered = sales.join(new, ["batch_id", "line_no"], "left_semi")
+            delivered = sales.join(ranges, (F.col("batch_id") == F.col("_batch"))
+                                   & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left_semi")
             dv.rejects_of(delivered, "sales_details").write.parquet(f"{self.root}/quarantine/run={run_id}")
             rows = self.derive(dv.ingest_sales(delivered))
             rows.write.parquet(f"{self.root}/lines/run={run_id}")

@@ -79,3 +79,19 @@ def test_value_before_two_carriage_returns_is_rejected(spark):
     rows = spark.createDataFrame([(1, "sales_details_20250101_01.csv", 2, line)],
                                  "batch_id long, file_name string, line_no int, line string")
     assert [r.reason for r in dv.rejects(rows).collect()] == ["bad_value"]
+
+
+def test_a_run_reads_the_progress_of_its_own_files_only(spark, tmp_path):
+    from strata.plans.deliveries import IncrementalSalesLoad
+    # Made-up deliveries of 40 files, one run for each ten of them.
+    def files(numbers):
+        rows = [(i, f"sales_details_{20250000 + i}_01.csv", 2, "SO1,P,1,20250101,20250102,20250103,5,1,5\r") for i in numbers]
+        return spark.createDataFrame(rows, "batch_id long, file_name string, line_no int, line string").selectExpr(
+            "*", "timestamp_ntz'2025-01-01 00:00:00' AS received_at")
+    loader = IncrementalSalesLoad(spark, str(tmp_path / "load"))
+    for begin in range(0, 40, 10):
+        assert loader.run(files(range(begin, begin + 10))) == 10
+    known = loader._taken(files([7]))
+    assert 1 <= known.count() <= 4 and 7 in {r.batch_id for r in known.collect()}
+    assert "PartitionFilters: [isnotnull(bucket" in known._jdf.queryExecution().executedPlan().toString()
+    assert loader.run(files([7, 41])) == 1
