@@ -98,11 +98,15 @@ def in_tiles(df: DataFrame, group: str, weight: Column, row_hash: Column, capaci
     summed = df.groupBy(group).agg(F.sum(weight).alias("_total"))
     totals = ((summed.filter(F.col("_total") >= least) if least else summed)
               .select(F.col(group).alias("_g"), F.ceil(F.col("_total") / capacity).cast("int").alias("_n")))
-    joined = df.join(totals, df[group] == F.col("_g")).withColumn("_n", F.greatest("_n", F.lit(1)))
-    tiled = joined.withColumn("tile", F.pmod(row_hash, F.col("_n")).cast("int"))
-    paired = tiled.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    return paired_tiles(df.join(totals, df[group] == F.col("_g")), group, F.greatest("_n", F.lit(1)), row_hash).drop("_g", "_n")
+
+
+def paired_tiles(df: DataFrame, group: str, tiles: Column, row_hash: Column) -> DataFrame:
+    """Hash each ``group`` into its number of ``tiles`` and send every row to all pairings of its tile, as ``in_tiles`` does."""
+    tiled = df.withColumn("_tiles", tiles).withColumn("tile", F.pmod(row_hash, F.col("_tiles")).cast("int"))
+    paired = tiled.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
     task = F.xxhash64(F.col(group), F.least("tile", "_other"), F.greatest("tile", "_other"))
-    return paired.withColumn("task", task).drop("_g", "_n", "_other")
+    return paired.withColumn("task", task).drop("_tiles", "_other")
 
 
 def map_tasks(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
 1. Each text becomes its set of hashed shingles; equal sets are one class from then on.
-2. Classes that agree on all hashes of one MinHash band may be alike.  Bands are so many that a pair
-   at the threshold shares none with a probability below ``MISS``.
-3. Classes that may be alike, directly or through others, form a neighbourhood, which is cut into tiles of
-   bounded weight.  In a tile, rows are ordered by set size, and a row meets only the band of sizes
-   that can reach the threshold.  Hashed bitmaps bound the overlap from above: every bit set in one
-   bitmap only stands for a shingle that the other set lacks.  Pairs that pass are settled by
-   intersecting the sorted arrays.
+2. Classes that agree on all hashes of one MinHash band meet in that band's bucket.  Bands are so many that
+   a pair at the threshold shares none with a probability below ``MISS``.  Buckets with the same members
+   count once.
+3. Within a bucket, signatures of one byte per MinHash tell which classes are close.  Texts that share a
+   common passage only fall apart here; a pair at the threshold does so with a probability below ``MISS``.
+4. Close classes, directly or through others, are cut into tiles of bounded weight.  In a tile, rows are
+   ordered by set size, and a row meets only the band of sizes that can reach the threshold.  Hashed
+   bitmaps bound the overlap from above: every bit set in one bitmap only stands for a shingle that the
+   other set lacks.  Pairs that pass are settled by intersecting the sorted arrays.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.grouping import connected_components, in_tiles, likely_members, map_tasks, with_columns_from
+from strata.llm.grouping import (
+    connected_components, in_tiles, join_groups, likely_members, map_tasks, paired_tiles, with_columns_from,
+)
 from strata.operators.materialize import materialize
 
 MISS = 1e-9
 BAND_HASHES = 5
+SIGNATURE_BYTES = 128
 TILE_SHINGLES = 2_000_000  # 16 MB of hashes in a tile
+TILE_SIGNATURES = 1024
 BLOCK_BYTES = 1 << 19  # text handled at once
 _POWER = 0x5851F42D4C957F2D
 _powers: dict[str, np.ndarray] = {}
@@ -42,6 +49,16 @@ class Similarity:
     def bands(self) -> int:
         return math.ceil(math.log(MISS) / math.log(1 - (self.percent / 100) ** BAND_HASHES))
 
+    @property
+    def least_equal(self) -> int:
+        """Bytes of two signatures that agree at least, but for a chance of ``MISS``, at the threshold."""
+        p, fewer = self.percent / 100, 0.0
+        for n in range(SIGNATURE_BYTES + 1):
+            fewer += math.comb(SIGNATURE_BYTES, n) * p ** n * (1 - p) ** (SIGNATURE_BYTES - n)
+            if fewer > MISS:
+                return n
+        return SIGNATURE_BYTES
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -101,8 +118,8 @@ def _in_blocks(texts: list, words: int):
             part, size = [], 0
 
 
-def _signatures(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every non-empty set and its hashed MinHash bands."""
+def _signatures(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class of every non-empty set, its hashed MinHash bands, and the last byte of its first MinHashes."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     values = np.concatenate(sets)
@@ -110,55 +127,102 @@ def _signatures(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndar
     short = (values >> np.uint64(32)).astype(np.uint32)
     draw = np.random.default_rng(5).integers(0, 1 << 32, (bands * BAND_HASHES, 2), np.uint64).astype(np.uint32)
     keys = np.zeros((len(sets), bands), np.uint64)
+    signatures = np.zeros((len(sets), SIGNATURE_BYTES), np.uint8)
     for i, (factor, shift) in enumerate(draw):
         lowest = np.minimum.reduceat((short ^ shift) * (factor | np.uint32(1)), starts)
         band = i // BAND_HASHES
         keys[:, band] = _mix(keys[:, band] + lowest + np.uint64(band + 1))
-    return classes.view(np.int64), keys.view(np.int64)
+        if i < SIGNATURE_BYTES:
+            signatures[:, i] = lowest & np.uint32(255)
+    return classes.view(np.int64), keys.view(np.int64), signatures
 
 
-def _sketch(docs: DataFrame, how: Similarity) -> DataFrame:
-    """Add ``n_shingles``, ``class`` and ``bands`` (once per class and partition) in place of ``_text``."""
+def sketch(docs: DataFrame, how: Similarity) -> DataFrame:
+    """Add ``n_shingles``, ``class``, and once per class and partition ``bands`` and ``signature``, in place of ``_text``."""
     def start():
         seen = set()
 
         def of_batch(texts: list) -> list:
-            counts, classes, bands = [], [], []
+            counts, classes, bands, signatures = [], [], [], []
             for sets in _in_blocks(texts, how.words):
                 full = [s for s in sets if len(s)]
-                ids, keys = _signatures(full, how.bands) if full else ((), ())
-                made = iter(zip(np.asarray(ids).tolist(), keys))
+                ids, keys, marks = _signatures(full, how.bands) if full else ((), (), ())
+                made = iter(zip(np.asarray(ids).tolist(), keys, marks))
                 for s in sets:
-                    name, key = next(made) if len(s) else (None, None)
+                    name, key, mark = next(made) if len(s) else (None, None, None)
+                    known = name is None or name in seen
                     counts.append(len(s))
                     classes.append(name)
-                    bands.append(None if name is None or name in seen else key)
+                    bands.append(None if known else key)
+                    signatures.append(None if known else mark.tobytes())
                     seen.add(name)
-            return [counts, classes, pa.array(bands, pa.list_(pa.int64()))]
+            return [counts, classes, pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
         return of_batch
 
-    return with_columns_from(docs, "_text", "n_shingles long, class long, bands array<long>", start)
+    return with_columns_from(docs, "_text", "n_shingles long, class long, bands array<long>, signature binary", start)
 
 
-def _maybe_alike(sketches: DataFrame) -> DataFrame:
-    """Neighbourhoods ``(node, root)`` of classes that share a band.
+def _spread(sizes: np.ndarray, percent: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links ``(row, seed)`` that connect rows, in order of their sizes, as all their links would.
 
-    Every class that shares a band with others is tied to the smallest class in it, so a band of m
-    classes gives m - 1 edges.
+    ``linked(row, near)`` returns those of the rows ``near``, whose sizes can reach the threshold, that ``row``
+    links with.  Rows spread from a seed: each reached row meets the rows not reached yet, so groups of
+    copies cost about one comparison per row.
     """
-    keys = sketches.filter("bands IS NOT NULL").select("class", F.explode("bands").alias("band"))
+    waiting, links = np.arange(len(sizes)), []
+    while len(waiting) > 1:
+        seed, waiting = waiting[0], waiting[1:]
+        reached = [seed]
+        while reached and len(waiting):
+            row = reached.pop()
+            size = sizes[row]
+            low, high = np.searchsorted(sizes[waiting], [-(-percent * size // 100), 100 * size // percent + 1])
+            found = linked(row, waiting[low:high]) if low < high else ()
+            if len(found):
+                links += [(i, seed) for i in found]
+                reached += found.tolist()
+                waiting = waiting[~np.isin(waiting, found)]
+    return links
+
+
+def close_in_tile(classes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, how: Similarity) -> list[tuple[int, int]]:
+    """Links ``(class, class)`` that connect the classes of one tile whose signatures agree often enough."""
+    order = np.argsort(sizes, kind="stable")
+    classes, signatures, least = classes[order], signatures[order], how.least_equal
+
+    def agreeing(row: int, near: np.ndarray) -> np.ndarray:
+        return near[(signatures[near] == signatures[row]).sum(1) >= least]
+
+    return [(int(classes[i]), int(classes[j])) for i, j in _spread(sizes[order], how.percent, agreeing)]
+
+
+def close_groups(sketches: DataFrame, how: Similarity) -> DataFrame:
+    """Groups ``(node, root)`` of classes that are close, directly or through others, within the buckets of bands."""
+    known = sketches.filter("bands IS NOT NULL")
+    keys = known.select("class", F.explode("bands").alias("band"))
     shared = materialize(keys.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-                         .filter("least < most").select("band", "least"), "jaccard-bands")
-    sharing = likely_members(keys, F.col("band"), shared.select("band"))
-    return connected_components(sharing.join(shared, "band").select(F.col("class").alias("a"), F.col("least").alias("b")))
+                         .filter("least < most").select("band"), "jaccard-bands")
+    sharing = materialize(likely_members(keys, F.col("band"), shared).distinct(), "jaccard-sharing")
+    # Copies meet in many buckets with the same members, of which one is enough.
+    members = [F.count("class").alias("size"), F.bit_xor(F.xxhash64("class")).alias("_x"),
+               F.bit_xor(F.xxhash64("class", F.lit(1))).alias("_y")]
+    buckets = materialize(sharing.groupBy("band").agg(*members).filter("size > 1").groupBy("size", "_x", "_y")
+                          .agg(F.min("band").alias("band")).select("band", "size"), "jaccard-buckets")
+    met = paired_tiles(join_groups(sharing, buckets, "band", "size"), "band",
+                       F.ceil(F.col("size") / TILE_SIGNATURES).cast("int"), F.xxhash64("class")).select("task", "class")
+    marks = (likely_members(known.select("class", "n_shingles", "signature"), F.col("class"), sharing.select("class"))
+             .dropDuplicates(["class"]))
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(tile), -1)
+        return pd.DataFrame(close_in_tile(tile["class"].to_numpy(), tile["n_shingles"].to_numpy(), signatures, how),
+                            columns=["a", "b"])
+
+    return connected_components(map_tasks(met.join(marks, "class"), link, "a long, b long"))
 
 
 def link_tile(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the classes of one tile as all their links would: (class, class it hangs on).
-
-    Rows spread from a seed: each reached row meets the rows not reached yet, so groups of copies cost
-    about one comparison per row.
-    """
+    """Links that connect the classes of one tile as all their links would: (class, class it hangs on)."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     classes, sets = classes[order], [sets[i] for i in order]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -167,33 +231,22 @@ def link_tile(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     for i, s in enumerate(sets):
         bitmaps[i, (s & np.uint64(bits - 1)).astype(np.int64)] = True
     bitmaps = np.packbits(bitmaps, axis=1).view(np.uint64)
-    waiting = np.arange(len(sets))
-    links = []
-    while len(waiting) > 1:
-        seed, waiting = waiting[0], waiting[1:]
-        reached = [seed]
-        while reached and len(waiting):
-            row = reached.pop()
-            size = sizes[row]
-            low, high = np.searchsorted(sizes[waiting], [-(-percent * size // 100), 100 * size // percent + 1])
-            near = waiting[low:high]
-            if not len(near):
-                continue
-            # 100 * overlap >= percent * union, solved for the overlap
-            needed = -(-percent * (size + sizes[near]) // (100 + percent))
-            only_row = np.bitwise_count(bitmaps[row] & ~bitmaps[near]).sum(1, dtype=np.int64)
-            only_near = np.bitwise_count(bitmaps[near] & ~bitmaps[row]).sum(1, dtype=np.int64)
-            near, needed = (x[np.minimum(size - only_row, sizes[near] - only_near) >= needed] for x in (near, needed))
-            if not len(near):
-                continue
-            values = np.concatenate([sets[i] for i in near])
-            at = np.minimum(np.searchsorted(sets[row], values), size - 1)
-            overlap = np.add.reduceat(sets[row][at] == values, np.r_[0, np.cumsum(sizes[near])[:-1]], dtype=np.int64)
-            linked = near[overlap >= needed]
-            links += [(int(classes[i]), int(classes[seed])) for i in linked]
-            reached += linked.tolist()
-            waiting = waiting[~np.isin(waiting, linked)]
-    return links
+
+    def overlapping(row: int, near: np.ndarray) -> np.ndarray:
+        size = sizes[row]
+        # 100 * overlap >= percent * union, solved for the overlap
+        needed = -(-percent * (size + sizes[near]) // (100 + percent))
+        only_row = np.bitwise_count(bitmaps[row] & ~bitmaps[near]).sum(1, dtype=np.int64)
+        only_near = np.bitwise_count(bitmaps[near] & ~bitmaps[row]).sum(1, dtype=np.int64)
+        near, needed = (x[np.minimum(size - only_row, sizes[near] - only_near) >= needed] for x in (near, needed))
+        if not len(near):
+            return near
+        values = np.concatenate([sets[i] for i in near])
+        at = np.minimum(np.searchsorted(sets[row], values), size - 1)
+        overlap = np.add.reduceat(sets[row][at] == values, np.r_[0, np.cumsum(sizes[near])[:-1]], dtype=np.int64)
+        return near[overlap >= needed]
+
+    return [(int(classes[i]), int(classes[j])) for i, j in _spread(sizes, percent, overlapping)]
 
 
 def _true_links(texts: DataFrame, sketches: DataFrame, neighbours: DataFrame, how: Similarity) -> DataFrame:
@@ -232,9 +285,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``text_hash`` tells rows of the same id apart.  Other columns of ``docs`` are not used.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
-    sketches = materialize(_sketch(texts, how), "jaccard-sketches")
-    neighbours = _maybe_alike(sketches)
-    links = materialize(_true_links(texts, sketches, neighbours, how), "jaccard-links")
+    sketches = materialize(sketch(texts, how), "jaccard-sketches")
+    links = materialize(_true_links(texts, sketches, close_groups(sketches, how), how), "jaccard-links")
     groups = connected_components(links)
     smallest = (sketches.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("_least"))
                 .join(groups, F.col("class") == F.col("node"), "left")

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
-from strata.llm.jaccard_join import Similarity, one_of_each_group, similar_groups
+from strata.llm.jaccard_join import Similarity, close_groups, one_of_each_group, similar_groups, sketch
 from strata.llm.jobs import language_of_documents, tokenizer_model, tokens_of_documents, toxicity_of_documents
 from strata.llm.language_id import fit_languages, label_languages
 from strata.llm.sentencepiece_codec import decode, encode
@@ -184,6 +184,29 @@ def test_similar_groups_equal_all_pairs(spark, words, percent):
     assert sorted(kept) == sorted({root for _, root in expected.values()})
 
 
+def test_a_common_passage_groups_no_documents(spark):
+    """Texts that share a third of their shingles often meet in a bucket, but only real copies stay together."""
+    rng = random.Random(3)
+    passage = " ".join(f"common{i}" for i in range(150))
+    rows = [(i, passage + "".join(f" w{rng.randrange(100_000)}" for _ in range(150))) for i in range(1500)]
+    rows += [(len(rows) + i, text + " end") for i, (_, text) in enumerate(rows[:20])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    how = Similarity(4, 85)
+    sketches = sketch(docs.select("doc_id", F.col("text").alias("_text")), how).cache()
+    sharing = sketches.select(F.explode("bands").alias("band")).groupBy("band").count().filter("count > 1").count()
+    assert sharing > 100
+    assert close_groups(sketches, how).count() == 40
+    found = {r.doc_id: r.component_id for r in similar_groups(docs, how=how).collect()}
+    assert found == {i: i - 1500 if i >= 1500 else i for i, _ in rows}
+
+
+def test_signatures_keep_pairs_at_the_threshold():
+    for percent in (80, 85):
+        how = Similarity(percent=percent)
+        agreeing = np.random.default_rng(1).binomial(128, percent / 100, 1_000_000)
+        assert (agreeing >= how.least_equal).all() and how.least_equal > 64
+
+
 def test_similar_groups_of_nothing(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "same words in this text"), (7, "same words in this text"), (7, None)]
