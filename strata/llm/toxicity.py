@@ -11,7 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -44,6 +46,17 @@ def terms_of(text: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEMS if len(w) > n}
 
 
+def phrases_around(text: str, lexicon: dict[str, float]) -> set[str]:
+    """Pairs of neighbouring words of which one holds an entry with a weight, written as they would be entries."""
+    def weight(word: str) -> float:
+        forms = [f" {word} ", *(f" {word[:n]}" for n in reversed(STEMS) if len(word) > n)]
+        return next((lexicon[f] for f in forms if f in lexicon), 0.0)
+
+    words = fold(text).split()
+    held = {w for w in set(words) if weight(w) > 0}
+    return {f" {a}  {b} " for a, b in pairwise(words) if a in held or b in held} if held else set()
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[str, float]  # entry -> weight; exceptions have 0
@@ -73,25 +86,26 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = 12_000, exceptions: list[
 
     Entries are words and word beginnings that occur in ``min_texts`` toxic texts at least and are
     clearly likelier there.  A word that starts like an entry but is at home in clean texts becomes an
-    exception, as do the phrases in ``exceptions``.  The scale comes from a logistic regression in which
+    exception, and so does a phrase of two words around an entry that ``min_texts`` clean texts hold at least.
+    The phrases in ``exceptions`` are added to them.  The scale comes from a logistic regression in which
     each text's own share in the counts is left out.
     """
     known = labelled.filter("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int"))
     sample = materialize(bounded_sample(known, F.col("text"), max_texts).dropDuplicates(["text"])
                          .repartition(labelled.sparkSession.sparkContext.defaultParallelism), "toxicity-sample")
 
-    def count(wanted: set[str] | None):
+    def count(terms_in: Callable[[str], set[str]], wanted: set[str] | None):
         def run(batches):
             for batch in batches:
                 seen = Counter()
                 for text in batch["text"]:
-                    terms = terms_of(text)
+                    terms = terms_in(text)
                     seen.update(terms if wanted is None else terms & wanted)
                 yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
         return run
 
-    def tally(rows: DataFrame, wanted: set[str] | None, least: int) -> dict[str, int]:
-        counted = rows.mapInPandas(count(wanted), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    def tally(rows: DataFrame, wanted: set[str] | None, least: int, terms_in=terms_of) -> dict[str, int]:
+        counted = rows.mapInPandas(count(terms_in, wanted), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
         return {r["term"]: r["n"] for r in counted.filter(F.col("n") >= least).toLocalIterator()}
 
     toxic_texts, texts = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("toxic")).first()
@@ -110,8 +124,13 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = 12_000, exceptions: list[
             chosen[term] = strength[term]
         elif shorter and term.endswith(" ") and strength[term] <= 0.5:
             chosen[term] = 0.0
+    if chosen:
+        lexicon = dict(chosen)
+        innocent = tally(sample.filter("toxic = 0"), None, min_texts, lambda text: phrases_around(text, lexicon))
+        guilty = tally(sample.filter("toxic = 1"), set(innocent), 1, lambda text: phrases_around(text, lexicon))
+        chosen |= {p: 0.0 for p, n in innocent.items() if weight(guilty.get(p, 0), n) <= 0.5}
     for phrase in exceptions:
-        chosen[fold(phrase)[2:-2]] = 0.0
+        chosen[f" {'  '.join(fold(phrase).split())} "] = 0.0
     model = ToxicityModel(chosen)
     entries = {t: (toxic.get(t, 0), clean.get(t, 0)) for t in chosen}
 

@@ -143,6 +143,25 @@ def test_toxic_words_are_found_through_disguises(spark):
     assert score_toxicity(spark.createDataFrame(rows, SCHEMA), empty).filter("predicted = 1").count() == 0
 
 
+def test_innocent_phrases_are_learned(spark):
+    # Made-up insult that is harmless before "fish".
+    rng = random.Random(4)
+
+    def filler():
+        return " ".join(f"w{rng.randrange(500)}" for _ in range(8))
+
+    labelled = ([(f"{filler()} blorg {filler()}", 1) for _ in range(60)] + [(f"{filler()} blorg fish {filler()}", 0) for _ in range(20)]
+                + [(filler(), 0) for _ in range(400)])
+    model = fit_toxicity(spark.createDataFrame(labelled, "text string, toxic int"))
+    assert model.weights[" blorg  fish "] == 0 and model.weights[" blo"] > 0
+    rows = [(1, f"{filler()} blorg {filler()}"), (2, f"{filler()} BL0RG fish {filler()}"), (3, f"blorg fish, blorg {filler()}")]
+    found = {r.doc_id: r for r in score_toxicity(spark.createDataFrame(rows, SCHEMA), model).collect()}
+    assert [found[i].matches for i in (1, 2, 3)] == [["blo"], [], ["blo"]]
+    assert found[1].score > found[2].score
+    given = fit_toxicity(spark.createDataFrame([], "text string, toxic int"), exceptions=["Blorg cake"])
+    assert given.weights == {" blorg  cake ": 0.0}
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
