@@ -101,7 +101,8 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = 12_000, exceptions: list[
                 for text in batch["text"]:
                     terms = terms_in(text)
                     seen.update(terms if wanted is None else terms & wanted)
-                yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
+                if seen:  # without rows, the columns would have no type
+                    yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
         return run
 
     def tally(rows: DataFrame, wanted: set[str] | None, least: int, terms_in=terms_of) -> dict[str, int]:

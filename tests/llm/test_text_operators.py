@@ -162,6 +162,14 @@ def test_innocent_phrases_are_learned(spark):
     assert given.weights == {" blorg  cake ": 0.0}
 
 
+def test_toxic_and_clean_texts_may_share_no_word(spark):
+    # Made-up insult.
+    rows = [("blorg", 1)] * 3 + [("blorg you", 1), ("blorg him", 1), ("blorg her", 1), ("", 1)]
+    rows += [(f"nice {'abcdef'[i % 6] * (i + 1)}", 0) for i in range(30)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert any(term.startswith(" blo") for term in model.weights)
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
