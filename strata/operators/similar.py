@@ -25,14 +25,16 @@ def nearest_texts(queries: DataFrame, targets: DataFrame, most: int = 2) -> Data
     inputs have one column; repeated texts count once and NULL matches nothing.
 
     Texts at distance d become equal after leaving out at most d characters of each, so an equi-join on such remains finds every
-    pair.  The search starts at distance 0, and only texts without a match go on to the next distance.
+    pair.  The search starts at distance 0, and only texts without a match go on to the next distance.  A text has many such
+    remains, far more than the size of its table suggests, so these joins shuffle and never broadcast.
     """
     q, t = (df.toDF(name).filter(F.col(name).isNotNull()).distinct() for df, name in ((queries, "query"), (targets, "target")))
     q, t = materialize(q, "similar-queries"), materialize(t, "similar-targets")
     found = None
     for distance in range(most + 1):
-        left = q if found is None else q.join(found, "query", "left_anti")
-        pairs = _without_characters(left, "query", distance).join(_without_characters(t, "target", distance), "_entry")
+        left = q if found is None else q.join(found.select("query").hint("merge"), "query", "left_anti")
+        pairs = _without_characters(left, "query", distance).join(
+            _without_characters(t, "target", distance).hint("merge"), "_entry")
         near = (pairs.select("query", "target").distinct()
                 .withColumn("distance", F.levenshtein("query", "target", distance)).filter(F.col("distance") == distance))
         near = materialize(near, "similar-pairs")

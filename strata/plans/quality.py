@@ -18,7 +18,7 @@ from strata.functions import (
     remove_hyphens, repaired_price, repaired_sales,
 )
 from strata.functions.dates import is_valid_int_date
-from strata.operators import derive_end_dates
+from strata.operators import derive_end_dates, materialize
 from strata.operators.similar import nearest_texts
 from strata.plans.jobs import over_folder
 from strata.schemas import BRONZE, SOURCE_ORDER
@@ -214,20 +214,21 @@ def erp_customers_without_crm(w):
 def erp_customer_match_proposals(w):
     """The nearest CRM customers for ERP customer numbers that match none, at most two typing errors away.
 
-    Proposed are only customers to whom no row of the same ERP source belongs already.
+    Proposed are only customers to whom no row of the same ERP source belongs already.  Both sides of these joins grow with
+    the customers, so they shuffle, whatever the size of the compressed extracts suggests.
     """
     customers = w.customers.select("cst_id", "cst_key", match_key(F.col("cst_key")).alias("key")).filter(F.col("key").isNotNull())
 
     def proposals(table, align):
-        rows = w.raw(table).select("cid", match_key(align(F.col("cid"))).alias("_cid")).filter(F.col("cid").isNotNull())
+        rows = w.raw(table).select("cid", match_key(align(F.col("cid"))).alias("_cid")).filter(F.col("cid").isNotNull()).distinct()
         plain = F.trim(F.replace(F.upper("cid"), F.lit("-"), F.lit("")))
         marked = F.instr(plain, "AW")
         number = F.when(marked > 0, F.substring(plain, marked, F.length(plain))).otherwise(plain)
-        lost = rows.join(customers, F.col("_cid") == F.col("key"), "left_anti").select(number.alias("erp_number"))
-        free = customers.join(rows, F.col("_cid") == F.col("key"), "left_anti")
-        found = nearest_texts(lost, free.select("key")).join(free, F.col("target") == F.col("key"))
+        lost = rows.join(customers.hint("merge"), F.col("_cid") == F.col("key"), "left_anti").select(number.alias("erp_number"))
+        free = materialize(customers.join(rows.hint("merge"), F.col("_cid") == F.col("key"), "left_anti"), "free-customers")
+        found = nearest_texts(lost, free.select("key")).join(free.hint("merge"), F.col("target") == F.col("key"))
         counts = found.groupBy(F.col("query").alias("_query")).agg(F.count(F.lit(1)).alias("proposals"))
-        return found.join(counts, F.col("query") == F.col("_query")).select(
+        return found.join(counts.hint("merge"), F.col("query") == F.col("_query")).select(
             F.lit(table).alias("source"), F.col("query").alias("erp_number"), F.col("cst_id").alias("customer_id"),
             F.col("cst_key").alias("customer_number"), "distance", "proposals")
 

@@ -3,7 +3,8 @@ dimensions, pruned fact scans and no Python in any query."""
 
 import pytest
 
-from strata.plans import gold, layers, reports
+from strata.operators import materialize, similar
+from strata.plans import gold, layers, quality, reports
 from strata.plans.warehouse import warehouse
 
 
@@ -78,3 +79,15 @@ def test_another_session_reads_the_stored_fact(spark, small_dir):
     from strata.plans.warehouse import Warehouse
     first, later = (Warehouse(spark, small_dir).fact_lines.inputFiles() for _ in range(2))
     assert first == later
+
+
+def test_customer_matching_broadcasts_no_table(spark, mid_dir, monkeypatch):
+    plans = []
+
+    def recorded(df, label):
+        plans.append(_plan(df))
+        return materialize(df, label)
+    for module in (quality, similar):
+        monkeypatch.setattr(module, "materialize", recorded)
+    plans.append(_plan(quality.erp_customer_match_proposals(spark, mid_dir)))
+    assert len(plans) > 10 and not [plan for plan in plans if "Broadcast" in plan]
