@@ -7,9 +7,9 @@ salts those rows over a number of buckets proportional to their share of
 the rows, and replicates the matching dimension rows of each hot key into
 every one of its buckets, so each fact row still meets every matching
 dimension row exactly once.  NULL keys are spread without a partner, since
-they can never match.  When the dimension is small, Spark still broadcasts
-it (its size is checked against the broadcast threshold at plan time and
-again by adaptive execution), and the salt costs nothing.
+they can never match.  A dimension within the broadcast threshold is
+broadcast by its key alone: no row moves then, so none needs a salt, and the
+table in memory stays small.
 """
 
 from __future__ import annotations
@@ -117,6 +117,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         r = r.withColumn(rs, unsalted)
         return _join(left, r, left.columns, right.columns, lk, rk, ls, rs, how, condition, keep_salt)
     l = left.withColumn(lk, left_key)
+    if how == "left" and not keep_salt and will_broadcast(r):
+        return _join(l, F.broadcast(r), left.columns, right.columns, lk, rk, None, None, how, condition, keep_salt)
     null_buckets = _buckets(max(hot.null_share, 1.0 / p), p)
     spread = F.when(F.col(lk).isNull(), F.lit(null_buckets))
     if hot.shares and not will_broadcast(r):  # a broadcast table meets hot keys where they are
@@ -137,7 +139,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
 
 def _join(l, r, left_cols, right_cols, lk, rk, ls, rs, how, condition, keep_salt):
     la, ra = l.alias("_l"), r.alias("_r")
-    cond = (F.col(f"_l.{lk}") == F.col(f"_r.{rk}")) & (F.col(f"_l.{ls}") == F.col(f"_r.{rs}"))
+    cond = F.col(f"_l.{lk}") == F.col(f"_r.{rk}")
+    if ls:
+        cond = cond & (F.col(f"_l.{ls}") == F.col(f"_r.{rs}"))
     if condition is not None:
         cond = cond & condition(lambda c: F.col(f"_l.{c}"), lambda c: F.col(f"_r.{c}"))
     joined = la.join(ra, cond, how)

@@ -57,7 +57,7 @@ def category_cross_sell(w):
     One pass over the fact makes a theta sketch of each category's customers; every pair then comes from two sketches.
     The only pairs made are those of the result, between rows of one category each.
     """
-    sketches = (w.fact_sales_enriched.filter(F.col("customer_key").isNotNull() & F.col("category").isNotNull())
+    sketches = (w.fact_with("category").filter(F.col("customer_key").isNotNull() & F.col("category").isNotNull())
                 .groupBy("category").agg(F.theta_sketch_agg("customer_key", SKETCH_SIZE).alias("sketch")))
     a, b = (sketches.select(F.col("category").alias(f"category_{x}"), F.col("sketch").alias(x)) for x in "ab")
     pairs = a.join(b, F.col("category_a") != F.col("category_b"))

@@ -35,7 +35,7 @@ def approx_distinct_customers_by_month(w):
 @over_folder
 def approx_sales_quantiles_by_category(w):
     """Approximate median and 90th percentile of line revenue per category."""
-    f = w.fact_sales_enriched.filter(F.col("sales_amount").isNotNull())
+    f = w.fact_with("category").filter(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9], QUANTILE_ACCURACY)
     return (f.groupBy("category")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))

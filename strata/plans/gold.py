@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.functions.codes import UNKNOWN
-from strata.operators import HotKeys, current_rows, hot_keys_of, skew_safe_join, with_dense_key
+from strata.operators import HotKeys, current_rows, hot_keys_of, skew_safe_join, will_broadcast, with_dense_key
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name",
                     "martial_status", "gender", "country", "birthdate", "create_date"]
@@ -35,8 +35,8 @@ def integrated_customers(customers: DataFrame, demographics: DataFrame,
     second reuses the first one's partitioning of the customers.  NULL
     customer numbers are spread over tasks instead of piling into one.
     """
-    e = demographics.select(F.col("cid").alias("_e_cid"), "bdate", F.col("gen").alias("_e_gen"))
-    loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
+    e = demographics.select(F.col("cid").alias("_e_cid"), "bdate", F.col("gen").alias("_e_gen")).hint("merge")
+    loc = locations.select(F.col("cid").alias("_l_cid"), "cntry").hint("merge")
     df = skew_safe_join(customers.drop("dwh_create_date"), e,
                         match_key(F.col("cst_key")), match_key(F.col("_e_cid")), hot=HotKeys(), keep_salt=True)
     # Same key and salt: the second lookup reuses the first one's partitioning.
@@ -128,18 +128,17 @@ def sales_hot_keys(sales: DataFrame) -> tuple[HotKeys, HotKeys]:
     return tuple(hot_keys_of(sales, [match_key(F.col("sls_prd_key")), F.col("sls_cust_id")]))
 
 
-def _fact_projection(product_cols: list, customer_cols: list, extra: list[str],
-                     keep: list[str] = ()) -> list:
+def _fact_projection(keys: list[str], keep: list[str] = ()) -> list:
     return [
         F.col("sls_ord_num").alias("order_number"),
-        *extra,
+        *keys,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        *product_cols, *customer_cols, *keep,
+        *keep,
     ]
 
 
@@ -156,16 +155,14 @@ def require_unique(dim: DataFrame, key: Column, what: str) -> None:
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               product_attrs: list[str] = (), customer_attrs: list[str] = (),
                hot: tuple[HotKeys, HotKeys] | None = None, keep: list[str] = (),
                unique_lookups: bool = False) -> DataFrame:
     """Sales fact: every cleansed order line with its product and customer keys.
 
     ``products`` and ``customers`` are the stored dimensions.  The product
-    match is always the current version, whatever the order date.  Extra
-    dimension attributes can ride along the same two lookups
-    (``product_attrs``/``customer_attrs``), which is how the denormalised
-    reporting table is built without joining the fact a second time.
+    match is always the current version, whatever the order date.  Only the
+    surrogate keys are looked up here, which keeps the lookup tables and what
+    a large warehouse shuffles small; ``with_attributes`` adds the rest.
     ``keep`` carries order-line columns (such as the natural keys) along.
     By default a natural key held by several dimension rows multiplies the
     matching lines, as the source design does; ``unique_lookups=True`` fails
@@ -175,33 +172,26 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         require_unique(products, match_key(F.col("product_number")), "product")
         require_unique(customers, F.col("customer_id"), "customer")
     hot_products, hot_customers = hot if hot is not None else sales_hot_keys(sales)
-    p = products.select(F.col("product_number").alias("_p_number"), "product_key",
-                        *[F.col(c).alias(f"_p_{c}") for c in product_attrs])
-    c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key",
-                         *[F.col(a).alias(f"_c_{a}") for a in customer_attrs])
+    p = products.select(F.col("product_number").alias("_p_number"), "product_key")
+    c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
     df = skew_safe_join(sales, p, match_key(F.col("sls_prd_key")), match_key(F.col("_p_number")),
                         hot=hot_products)
     df = skew_safe_join(df, c, F.col("sls_cust_id"), F.col("_c_id"), hot=hot_customers)
-    return df.select(*_fact_projection(
-        [F.col(f"_p_{a}").alias(a) for a in product_attrs],
-        [F.col(f"_c_{a}").alias(a) for a in customer_attrs],
-        ["product_key", "customer_key"], list(keep)))
+    return df.select(*_fact_projection(["product_key", "customer_key"], keep))
 
 
 ENRICHED_PRODUCT = ["product_number", "product_name", "category", "subcategory", "product_line"]
 ENRICHED_CUSTOMER = ["customer_number", "country", "gender", "birthdate"]
-
-
 ENRICHED_COLUMNS = FACT_COLUMNS + ENRICHED_PRODUCT + ENRICHED_CUSTOMER + ["order_year"]
 
 
-def fact_sales_enriched(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                        hot: tuple[HotKeys, HotKeys] | None = None, keep: list[str] = ()) -> DataFrame:
-    """Denormalised reporting table: the fact with product and customer attributes
-    and the order year."""
-    df = fact_sales(sales, products, customers, ENRICHED_PRODUCT, ENRICHED_CUSTOMER, hot, keep)
-    return df.select(*FACT_COLUMNS, *ENRICHED_PRODUCT, *ENRICHED_CUSTOMER,
-                     F.year("order_date").alias("order_year"), *keep)
+def with_attributes(fact: DataFrame, dimension: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """``fact`` with ``attributes`` of the row of ``dimension`` behind its surrogate ``key``; NULL where the key is NULL."""
+    if not attributes:
+        return fact
+    looked_up = dimension.select(F.col(key).alias("_key"), *attributes)
+    hot = HotKeys() if will_broadcast(looked_up) else None  # only a shuffled lookup needs to know them
+    return skew_safe_join(fact, looked_up, F.col(key), F.col("_key"), hot=hot).drop("_key")
 
 
 def fact_sales_as_of(sales: DataFrame, history: DataFrame, customers: DataFrame,
@@ -225,4 +215,4 @@ def fact_sales_as_of(sales: DataFrame, history: DataFrame, customers: DataFrame,
                         condition=in_range, hot=hot_products)
     c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
     df = skew_safe_join(df, c, F.col("sls_cust_id"), F.col("_c_id"), hot=hot_customers)
-    return df.select(*_fact_projection([], [], ["version_key", "customer_key"]))
+    return df.select(*_fact_projection(["version_key", "customer_key"]))

@@ -1,6 +1,6 @@
 """Sales and customer reports over the star schema.
 
-Every report starts from the sales fact (or its denormalised form) and the
+Every report starts from the sales fact (with the attributes it needs) and the
 stored dimensions.  Aggregations use Spark's partial aggregation, so a
 customer or product holding a large share of the lines is pre-aggregated in
 each map task before the shuffle; distinct counts are planned as two-level
@@ -111,7 +111,7 @@ def age_band(age: Column) -> Column:
 @over_folder
 def sales_by_age_band(w):
     """Lines, customers and revenue per customer age band on the report date."""
-    f = w.fact_sales_enriched
+    f = w.fact_with("birthdate")
     age = F.when(F.col("customer_key").isNotNull(), whole_years(F.col("birthdate"), REPORT_DATE))
     return (f.groupBy(age_band(age).alias("age_band"))
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -243,7 +243,7 @@ def product_report(w):
 @over_folder
 def product_yoy_performance(w):
     """Yearly revenue per product against the product's average year and its previous year."""
-    f = w.fact_sales_enriched.filter(F.col("product_key").isNotNull() & F.col("order_year").isNotNull())
+    f = w.fact_with().filter(F.col("product_key").isNotNull() & F.col("order_year").isNotNull())
     yearly = f.groupBy("product_key", "order_year").agg(_sum0("sales_amount").alias("current_sales"))
     product = Window.partitionBy("product_key")
     by_year = product.orderBy("order_year")
@@ -321,7 +321,7 @@ def top_products_by_revenue(w):
 @over_folder
 def sales_by_year(w):
     """Lines, orders, customers, revenue and units per order year."""
-    return (w.fact_sales_enriched.groupBy("order_year")
+    return (w.fact_with().groupBy("order_year")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("order_number").alias("orders"),
                  F.countDistinct("customer_key").alias("customers"),
@@ -372,7 +372,7 @@ def moving_average_monthly_price(w):
 @over_folder
 def category_share_of_sales(w):
     """Revenue per product category and its percentage of all revenue."""
-    per_category = (w.fact_sales_enriched.groupBy("category")
+    per_category = (w.fact_with("category").groupBy("category")
                     .agg(_sum0("sales_amount").alias("total_sales")))
     everything = Window.partitionBy()
     return per_category.select(
@@ -383,7 +383,7 @@ def category_share_of_sales(w):
 @over_folder
 def sales_by_country(w):
     """Lines, customers, revenue and units per customer country."""
-    return (w.fact_sales_enriched.groupBy("country")
+    return (w.fact_with("country").groupBy("country")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("customer_key").alias("customers"),
                  F.sum("sales_amount").cast("long").alias("total_sales"),
@@ -393,7 +393,7 @@ def sales_by_country(w):
 @over_folder
 def sales_by_product_line(w):
     """Lines, revenue and units per product line and order year."""
-    return (w.fact_sales_enriched.groupBy("product_line", "order_year")
+    return (w.fact_with("product_line").groupBy("product_line", "order_year")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("sales_amount").cast("long").alias("total_sales"),
                  F.sum("quantity").cast("long").alias("total_quantity")))
@@ -402,7 +402,7 @@ def sales_by_product_line(w):
 @over_folder
 def sales_rollup_category_year(w):
     """Revenue by category, subcategory and year with subtotals and a grand total."""
-    rolled = (w.fact_sales_enriched.rollup("category", "subcategory", "order_year")
+    rolled = (w.fact_with("category", "subcategory").rollup("category", "subcategory", "order_year")
               .agg(F.grouping_id().alias("_gid"),
                    F.count(F.lit(1)).alias("lines"),
                    F.sum("sales_amount").cast("long").alias("total_sales")))
@@ -523,7 +523,7 @@ def sales_forecast_by_category(w):
     """
     target_years = [REPORT_DATE.year - 1, REPORT_DATE.year]
     last = F.lit(REPORT_DATE.replace(year=REPORT_DATE.year - 1, month=12))
-    actual = (w.fact_sales_enriched.filter(F.col("order_date") < F.lit(REPORT_DATE))
+    actual = (w.fact_with("category").filter(F.col("order_date") < F.lit(REPORT_DATE))
               .groupBy(F.col("category").alias("_c"), month_start(F.col("order_date")).alias("_m"))
               .agg(_sum0("sales_amount").alias("revenue")))
     starts = actual.groupBy(F.col("_c").alias("category")).agg(F.min("_m").alias("_start"))

@@ -3,8 +3,8 @@
 ``Warehouse`` wires the silver jobs, the stored dimensions and the fact for
 one input folder.  The dimensions are stored once per state of the extracts
 (below the checkpoint folder) and the fact is built from those stored copies, so
-keys never shift between readers.  Later sessions read what is stored.  The denormalised fact is stored too: reports read it, with
-column pruning, instead of repeating the dimension lookups.
+keys never shift between readers.  Later sessions read what is stored.  The fact is stored too, with its keys: reports read it with
+column pruning, and look up only the dimension attributes that they use.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.publish import VersionedTable
 from strata.plans import gold, silver
@@ -23,7 +24,7 @@ from strata.session import LOAD_TIME, storage_root
 from strata.sources import read_source
 from strata.sources.tables import LANDING_TABLES
 
-DERIVED_RULES = 1  # raise this when the rules of a stored derived table change, so that it is built anew
+DERIVED_RULES = 2  # raise this when the rules of a stored derived table change, so that it is built anew
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, load_time: _dt.datetime = LOAD_TIME):
@@ -108,19 +109,27 @@ class Warehouse:
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        """The stored denormalised fact, built from the stored dimensions, plus the
-        order lines' natural keys (for referential checks) and source-line
-        identity (for repeatable sampling)."""
+        """The stored fact, keyed from the stored dimensions, plus the order lines'
+        natural keys (for referential checks) and source-line identity (for
+        repeatable sampling)."""
         def build() -> DataFrame:
             sales = silver.silver_sales(self.raw("crm_sales_details", line_id=True), self.load_time,
                                         keep=["_line_id"])
-            return gold.fact_sales_enriched(sales, self.dim_products, self.dim_customers,
-                                            hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
+            return gold.fact_sales(sales, self.dim_products, self.dim_customers,
+                                   hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
         return self.stored("fact_lines", build)
 
+    def fact_with(self, *attributes: str) -> DataFrame:
+        """The sales fact with its order year and the named dimension attributes; only their dimensions are read."""
+        fact = self.fact_sales.withColumn("order_year", F.year("order_date"))
+        fact = gold.with_attributes(fact, self.dim_products, "product_key",
+                                    [a for a in attributes if a in gold.ENRICHED_PRODUCT])
+        return gold.with_attributes(fact, self.dim_customers, "customer_key",
+                                    [a for a in attributes if a in gold.ENRICHED_CUSTOMER])
+
     @property
     def fact_sales_enriched(self) -> DataFrame:
-        return self.fact_lines.select(*gold.ENRICHED_COLUMNS)
+        return self.fact_with(*gold.ENRICHED_PRODUCT, *gold.ENRICHED_CUSTOMER).select(*gold.ENRICHED_COLUMNS)
 
     @property
     def fact_sales(self) -> DataFrame:

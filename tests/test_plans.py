@@ -91,3 +91,10 @@ def test_customer_matching_broadcasts_no_table(spark, mid_dir, monkeypatch):
         monkeypatch.setattr(module, "materialize", recorded)
     plans.append(_plan(quality.erp_customer_match_proposals(spark, mid_dir)))
     assert len(plans) > 10 and not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_stored_fact_holds_keys_and_reports_look_up_what_they_use(spark, mid_dir):
+    w = warehouse(spark, mid_dir)
+    assert not set(w.fact_lines.columns) & {*gold.ENRICHED_PRODUCT, *gold.ENRICHED_CUSTOMER}
+    assert "Join" not in _plan(w.fact_with()) and "country" not in _plan(w.fact_with("category"))
+    assert w.fact_sales_enriched.columns == gold.ENRICHED_COLUMNS
