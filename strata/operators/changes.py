@@ -13,6 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.materialize import materialize
+
 REPEAT_BLOCK = 10_000
 
 
@@ -42,7 +44,9 @@ def table_changes(old: DataFrame, new: DataFrame, columns: list[str], key: list[
     """
     names = [f"_k{i}" for i in range(len(key))]
     both = _signed(old, new, columns).select("*", *_hashes(columns))
-    found = (both.join(differing_counts(old, new, columns), ["_h1", "_h2"], "left_semi")
+    # Stored first: when little changed, both versions then meet a small table without being shuffled.
+    differing = materialize(differing_counts(old, new, columns), "differing-rows")
+    found = (both.join(differing, ["_h1", "_h2"], "left_semi")
              .groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
              .select("*", *[k.alias(n) for k, n in zip(key, names)]))
     keyed = reduce(and_, [F.col(n).isNotNull() for n in names])

@@ -2,8 +2,10 @@
 dimensions, pruned fact scans and no Python in any query."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import materialize, similar
+from strata.operators.changes import table_changes
 from strata.plans import gold, layers, quality, reports
 from strata.plans.warehouse import warehouse
 
@@ -98,3 +100,9 @@ def test_stored_fact_holds_keys_and_reports_look_up_what_they_use(spark, mid_dir
     assert not set(w.fact_lines.columns) & {*gold.ENRICHED_PRODUCT, *gold.ENRICHED_CUSTOMER}
     assert "Join" not in _plan(w.fact_with()) and "country" not in _plan(w.fact_with("category"))
     assert w.fact_sales_enriched.columns == gold.ENRICHED_COLUMNS
+
+
+def test_few_changes_do_not_shuffle_both_versions(spark, mid_dir):
+    old = warehouse(spark, mid_dir).fact_sales
+    changes = table_changes(old, old.filter("quantity <> 7"), gold.FACT_COLUMNS, [F.col("order_number")])
+    assert "BroadcastHashJoin [_h1" in _plan(changes)
