@@ -42,8 +42,8 @@ def cluster(df: DataFrame, columns: list[str], block_rows: int = BLOCK_ROWS, bit
     limits = numeric.approxQuantile(columns, shares, 0.005)
     blocks = max(1, math.ceil(df.count() / block_rows))
     place = interleaved([_range_of(c, found) for c, found in zip(columns, limits)], bits)
-    placed = df.withColumns({"_place": place, "_hash": F.xxhash64(*df.columns)})
-    return placed.repartitionByRange(blocks, "_place", "_hash").sortWithinPartitions("_place", *columns).drop("_place", "_hash")
+    placed = df.withColumn("_place", place)
+    return placed.repartitionByRange(blocks, "_place", F.xxhash64(*df.columns)).sortWithinPartitions("_place", *columns).drop("_place")
 
 
 def block_shares(stored: DataFrame, columns: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import materialize, similar
 from strata.operators.changes import table_changes
-from strata.plans import gold, layers, quality, reports
+from strata.plans import clustered, gold, layers, quality, reports
 from strata.plans.warehouse import warehouse
 
 
@@ -106,3 +106,8 @@ def test_few_changes_do_not_shuffle_both_versions(spark, mid_dir):
     old = warehouse(spark, mid_dir).fact_sales
     changes = table_changes(old, old.filter("quantity <> 7"), gold.FACT_COLUMNS, [F.col("order_number")])
     assert "BroadcastHashJoin [_h1" in _plan(changes)
+
+
+def test_clustering_shuffles_no_row_hashes(spark, mid_dir):
+    clustered_fact = clustered.cluster(warehouse(spark, mid_dir).fact_sales, clustered.FILTERED, 10_000)
+    assert "_hash" not in _plan(clustered_fact)
