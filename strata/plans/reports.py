@@ -49,14 +49,25 @@ def customers_by_gender(w):
 
 
 def _customer_totals(fact: DataFrame) -> DataFrame:
-    return (fact.filter(F.col("customer_key").isNotNull())
-            .groupBy("customer_key")
-            .agg(F.countDistinct("order_number").alias("orders"),
-                 _sum0("sales_amount").alias("total_sales"),
-                 _sum0("quantity").alias("total_quantity"),
-                 F.countDistinct("product_key").alias("products"),
-                 F.min("order_date").alias("first_order"),
-                 F.max("order_date").alias("last_order")))
+    """Totals per customer.
+
+    Lines are first summed per order, which also counts the orders; distinct products are counted apart.  Two distinct
+    counts in one aggregation would shuffle every line three times over.
+    """
+    lines = fact.filter(F.col("customer_key").isNotNull())
+    totals = (lines.groupBy("customer_key", "order_number")
+              .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity"),
+                   F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+              .groupBy("customer_key")
+              .agg(F.count("order_number").alias("orders"),
+                   _sum0("_sales").alias("total_sales"),
+                   _sum0("_quantity").alias("total_quantity"),
+                   F.min("_first").alias("first_order"),
+                   F.max("_last").alias("last_order")))
+    products = (lines.filter(F.col("product_key").isNotNull()).select("customer_key", "product_key").distinct()
+                .groupBy("customer_key").agg(F.count(F.lit(1)).alias("_products")))
+    return (totals.join(products, "customer_key", "left")
+            .withColumn("products", F.coalesce("_products", F.lit(0).cast("long"))).drop("_products"))
 
 
 @over_folder

@@ -111,3 +111,7 @@ def test_few_changes_do_not_shuffle_both_versions(spark, mid_dir):
 def test_clustering_shuffles_no_row_hashes(spark, mid_dir):
     clustered_fact = clustered.cluster(warehouse(spark, mid_dir).fact_sales, clustered.FILTERED, 10_000)
     assert "_hash" not in _plan(clustered_fact)
+
+
+def test_customer_report_shuffles_no_line_several_times(spark, mid_dir):
+    assert "Expand" not in _plan(reports.customer_report(spark, mid_dir))
