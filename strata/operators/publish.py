@@ -54,10 +54,12 @@ class VersionedTable:
     def data_path(self, version: str) -> str:
         return f"{self.path}/data/version={version}"
 
-    def publish(self, df: DataFrame, partition_by: list[str] = (), schema: StructType | None = None) -> int:
+    def publish(self, df: DataFrame, partition_by: list[str] = (), schema: StructType | None = None,
+                compression: str | None = None) -> int:
         """Write ``df`` as a new version and publish it; returns the rows written.
 
         With ``schema``, a result of other columns or types raises ``WrongSchema`` and nothing is written.
+        ``compression`` is the Parquet codec, by default the session's.
         """
         if schema is not None:
             check_schema(df, schema)
@@ -66,7 +68,7 @@ class VersionedTable:
         writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.data_path(version))
+        writer.parquet(self.data_path(version), compression=compression)
         rows = int(observation.get["rows"])
         fs, marker = self._fs(f"{self.path}/published/{version}")
         stream = fs.create(marker, False)

@@ -61,7 +61,7 @@ def sample_fact_sales(w):
     """A one-percent Bernoulli sample of the sales fact, repeatable for a fixed seed."""
     keep = bernoulli_keep([F.col("_line_id"), F.col("product_key"), F.col("customer_key")],
                           SAMPLE_FRACTION, SAMPLE_SEED)
-    return w.fact_lines.filter(keep).select(*FACT_COLUMNS)
+    return w.identified_fact_lines.filter(keep).select(*FACT_COLUMNS)
 
 
 # Heavy hitters: keys holding at least this share of the lines are reported.

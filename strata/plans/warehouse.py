@@ -24,7 +24,7 @@ from strata.session import LOAD_TIME, storage_root
 from strata.sources import read_source
 from strata.sources.tables import LANDING_TABLES
 
-DERIVED_RULES = 2  # raise this when the rules of a stored derived table change, so that it is built anew
+DERIVED_RULES = 3  # raise this when the rules of a stored derived table change, so that it is built anew
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, load_time: _dt.datetime = LOAD_TIME):
@@ -39,14 +39,15 @@ class Warehouse:
         """A stored table of this folder's warehouse, the same in every session."""
         return VersionedTable(self.spark, f"{storage_root(self.spark, self.folder)}/{layer}/{name}")
 
-    def stored(self, name: str, build: Callable[[], DataFrame], deliveries: bool = False) -> DataFrame:
+    def stored(self, name: str, build: Callable[[], DataFrame], deliveries: bool = False,
+               compression: str | None = None) -> DataFrame:
         """A table derived from the extracts, stored once for their present state and read by every later session.
 
         With ``deliveries`` it also depends on the delivered files.
         """
         table = self.table(f"derived/{self.delivered_state if deliveries else self.state}", name)
         if table.current() is None:
-            table.publish(build())
+            table.publish(build(), compression=compression)
         return table.read()
 
     def _state_of(self, tables) -> str:
@@ -109,15 +110,23 @@ class Warehouse:
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        """The stored fact, keyed from the stored dimensions, plus the order lines'
-        natural keys (for referential checks) and source-line identity (for
-        repeatable sampling)."""
+        """The stored fact, keyed from the stored dimensions.
+
+        Lines without a product or customer also hold that natural key (for referential checks); for all
+        others the dimension has it, and a copy would be a large part of the stored fact.
+        """
         def build() -> DataFrame:
-            sales = silver.silver_sales(self.raw("crm_sales_details", line_id=True), self.load_time,
-                                        keep=["_line_id"])
-            return gold.fact_sales(sales, self.dim_products, self.dim_customers,
-                                   hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id", "_line_id"])
-        return self.stored("fact_lines", build)
+            fact = gold.fact_sales(self.sales, self.dim_products, self.dim_customers,
+                                   hot=self.hot_keys, keep=["sls_prd_key", "sls_cust_id"])
+            return fact.withColumns({natural: F.when(F.col(key).isNull(), F.col(natural)) for natural, key in
+                                     (("sls_prd_key", "product_key"), ("sls_cust_id", "customer_key"))})
+        return self.stored("fact_lines", build, compression="zstd")
+
+    @property
+    def identified_fact_lines(self) -> DataFrame:
+        """The fact with ``_line_id``, its source lines' identity, looked up anew: only a repeatable sample needs it."""
+        sales = silver.silver_sales(self.raw("crm_sales_details", line_id=True), self.load_time, keep=["_line_id"])
+        return gold.fact_sales(sales, self.dim_products, self.dim_customers, hot=self.hot_keys, keep=["_line_id"])
 
     def fact_with(self, *attributes: str) -> DataFrame:
         """The sales fact with its order year and the named dimension attributes; only their dimensions are read."""

@@ -115,3 +115,11 @@ def test_clustering_shuffles_no_row_hashes(spark, mid_dir):
 
 def test_customer_report_shuffles_no_line_several_times(spark, mid_dir):
     assert "Expand" not in _plan(reports.customer_report(spark, mid_dir))
+
+
+def test_stored_fact_repeats_natural_keys_only_for_lines_without_a_dimension_row(spark, mid_dir):
+    fact = warehouse(spark, mid_dir).fact_lines
+    assert fact.columns == [*gold.FACT_COLUMNS, "sls_prd_key", "sls_cust_id"]
+    assert fact.filter("product_key IS NOT NULL AND sls_prd_key IS NOT NULL").isEmpty()
+    assert fact.filter("customer_key IS NOT NULL AND sls_cust_id IS NOT NULL").isEmpty()
+    assert all(".zstd." in file for file in fact.inputFiles())
