@@ -146,3 +146,7 @@ def test_second_load_replaces_the_stored_tables(spark, small_dir):
         report = {r["table_name"]: r["rows"] for r in loads.load_silver(spark, small_dir).collect()}
     for t in SOURCE_ORDER:
         assert warehouse(spark, small_dir).table("silver", t).read().count() == report[t]
+
+
+def test_exported_fact_is_stored_compactly(spark, small_dir):
+    assert all(".zstd." in file for file in loads.export_fact_sales_by_year(spark, small_dir).inputFiles())
