@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from strata.session import checkpoint_root
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint folder and read it back.
 
     Every call writes to a new folder of its own, so nothing existing is
-    replaced.
+    replaced.  ``compression`` is the Parquet codec, by default the session's.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/strata-tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)

@@ -102,7 +102,7 @@ def basket_product_pairs(w):
     part of the products, so it is kept out of that join: it adds one order to a pair at most.
     """
     items = materialize(w.fact_sales.filter(F.col("product_key").isNotNull())
-                        .select("order_number", "product_key").distinct(), "basket-items")
+                        .select("order_number", "product_key").distinct(), "basket-items", compression="zstd")
     orders = materialize(items.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"),
                                                           F.max(F.col("order_number").isNull()).alias("unnumbered"))
                          .filter(F.col("orders") >= MIN_ORDERS_TOGETHER), "basket-products")

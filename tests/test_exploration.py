@@ -1,5 +1,6 @@
 import math
 
+from strata.operators import materialize
 from strata.plans import exploration, layers
 from strata.plans.sql import statement
 from tests.oracle import assert_matches, rows_of, run_sql
@@ -84,3 +85,14 @@ def test_pairs_count_lines_without_order_number_once(spark):
     fact = spark.createDataFrame(rows, "order_number string, product_key long")
     pairs = exploration.basket_product_pairs.on(SimpleNamespace(fact_sales=fact)).collect()
     assert [tuple(r)[:5] for r in pairs] == [(1, 2, 5, 5, 5)]
+
+
+def test_products_of_orders_are_stored_compactly(spark, small_dir, monkeypatch):
+    stored = {}
+
+    def recorded(df, label, **options):
+        stored[label] = materialize(df, label, **options)
+        return stored[label]
+    monkeypatch.setattr(exploration, "materialize", recorded)
+    exploration.basket_product_pairs(spark, small_dir)
+    assert all(".zstd." in file for file in stored["basket-items"].inputFiles())
