@@ -150,3 +150,9 @@ def test_second_load_replaces_the_stored_tables(spark, small_dir):
 
 def test_exported_fact_is_stored_compactly(spark, small_dir):
     assert all(".zstd." in file for file in loads.export_fact_sales_by_year(spark, small_dir).inputFiles())
+
+
+def test_loaded_order_lines_are_stored_compactly(spark, small_dir, tmp_path):
+    loads.load_bronze_tables(spark, small_dir, str(tmp_path))
+    stored = VersionedTable(spark, f"{tmp_path}/bronze/crm_sales_details").read()
+    assert all(".zstd." in file for file in stored.inputFiles())
