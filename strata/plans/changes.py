@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +25,32 @@ class FeedMismatch(RuntimeError):
     """Applying a change feed to the old version did not give the new one."""
 
 
-def order_line_versions(w) -> tuple[DataFrame, DataFrame]:
+class LineVersions(NamedTuple):
+    """Two stored versions of the order lines.
+
+    Both hold the ``shared`` lines, which are stored once; ``before`` and ``after`` are the other lines of the old and of
+    the new version.  A shared line occurs equally often in both, so whatever differs shows in these two parts.
+    """
+    shared: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+    @property
+    def old(self) -> DataFrame:
+        return self.shared.unionByName(self.before)
+
+    @property
+    def new(self) -> DataFrame:
+        return self.shared.unionByName(self.after)
+
+
+def order_line_versions(w) -> LineVersions:
     """The stored order lines before and after the catch-up deliveries corrected them."""
-    def version(delivered):
-        return lambda: w.sales.select(*LINE_COLUMNS).unionByName(delivered.on(w).select(*LINE_COLUMNS))
-    return (w.stored("order_lines_before", version(stream_sales_extract_to_silver), deliveries=True),
-            w.stored("order_lines_after", version(sales_upsert_from_deliveries), deliveries=True))
+    def part(name, lines):
+        return w.stored(name, lambda: lines().select(*LINE_COLUMNS), deliveries=True)
+    return LineVersions(part("order_lines_shared", lambda: w.sales),
+                        part("order_lines_before", lambda: stream_sales_extract_to_silver.on(w)),
+                        part("order_lines_after", lambda: sales_upsert_from_deliveries.on(w)))
 
 
 @over_folder
@@ -35,17 +58,19 @@ def silver_sales_changes(w):
     """Change feed between two stored versions of the cleansed order lines.
 
     The old version holds the daily deliveries as they came, the new one also the catch-up files, with every order
-    line as delivered last.  Before the feed is returned, it is applied to the old version and must give the new one.
+    line as delivered last.  Before the feed is returned, it is applied to the old version and must give the new one;
+    it takes back no more copies than the old version's own part holds, so the shared lines stay as they are.
     """
-    old, new = order_line_versions(w)
+    versions = order_line_versions(w)
     key = [F.col("sls_ord_num"), match_key(F.col("sls_prd_key"))]
 
     def build():
-        feed = table_changes(old, new, LINE_COLUMNS, key)
+        feed = table_changes(versions.before, versions.after, LINE_COLUMNS, key)
         return feed.select("change", "copies", *LINE_COLUMNS)
 
     feed = w.stored("order_line_changes", build, deliveries=True)
-    if not differing_counts(apply_changes(old, feed, LINE_COLUMNS), new, LINE_COLUMNS).isEmpty():
+    applied = apply_changes(versions.before, feed, LINE_COLUMNS)
+    if not differing_counts(applied, versions.after, LINE_COLUMNS).isEmpty():
         raise FeedMismatch("the change feed does not lead from the old order lines to the new ones")
     return feed
 
@@ -60,6 +85,7 @@ class MonthlySales:
     """
 
     SUMS = ["lines", "sales", "with_sales", "units", "with_units"]
+    PART = "order_number string, customer_key long, " + ", ".join(f"{c} long" for c in SUMS) + ", month date"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,6 +95,10 @@ class MonthlySales:
     def _part(self, source: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/parts/{source}")
 
+    def _read_part(self, source: str) -> DataFrame:
+        part = self._part(source)
+        return self.spark.read.schema(self.PART).parquet(part.data_path(part.current()))
+
     def applied(self) -> list[str]:
         """Ids of the load and the feeds in the totals, in order."""
         rows = self.totals.read()
@@ -86,19 +116,23 @@ class MonthlySales:
                 F.sum(F.when(F.col("sales_amount").isNotNull(), n).otherwise(0)).alias("with_sales"),
                 F.sum(n * F.col("quantity")).alias("units"),
                 F.sum(F.when(F.col("quantity").isNotNull(), n).otherwise(0)).alias("with_units")), partition_by=["month"])
-        months = [r["month"] for r in self._part(source).read().select("month").distinct().collect()]
+        months = [r["month"] for r in self._read_part(source).select("month").distinct().collect()]
         changed = F.coalesce(F.col("month").isin([m for m in months if m is not None]), F.lit(None in months))
-        parts = None
-        for each in [*known, source]:  # partition filters: only the changed months' folders are read
-            part = self._part(each).read().filter(changed).withColumn("month", F.col("month").cast("date"))
-            parts = part if parts is None else parts.unionByName(part)
-        left = (parts.groupBy("month", "order_number", "customer_key").agg(*[F.sum(c).alias(c) for c in self.SUMS])
-                .filter("lines > 0"))
+        # Partition filters: only the changed months' folders are read.
+        parts = reduce(DataFrame.unionByName, [self._read_part(each).filter(changed) for each in [*known, source]])
+        if known:  # a single part is added up already
+            parts = parts.groupBy("month", "order_number", "customer_key").agg(*[F.sum(c).alias(c) for c in self.SUMS])
+        left = parts.filter("lines > 0")
         fresh = left.groupBy("month").agg(
-            F.sum("lines").alias("lines"), F.countDistinct("order_number").alias("orders"),
-            F.countDistinct("customer_key").alias("customers"),
+            F.sum("lines").alias("lines"),
             F.when(F.sum("with_sales") > 0, F.coalesce(F.sum("sales"), F.lit(0))).alias("total_sales"),
             F.when(F.sum("with_units") > 0, F.coalesce(F.sum("units"), F.lit(0))).alias("total_quantity"))
+        # Each distinct count on its own: side by side, every row would be shuffled once per count and once for the sums.
+        for name, column in (("orders", "order_number"), ("customers", "customer_key")):
+            counts = (left.select(F.col("month").alias("_month"), column).distinct()
+                      .groupBy("_month").agg(F.count(column).alias(name)))
+            fresh = fresh.join(counts, F.col("month").eqNullSafe(F.col("_month"))).drop("_month")
+        fresh = fresh.select("month", "lines", "orders", "customers", "total_sales", "total_quantity")
         if known:
             fresh = fresh.unionByName(self.totals.read().filter(~changed).select(*fresh.columns))
         self.totals.publish(fresh.withColumn("sources", F.array(*[F.lit(s) for s in [*known, source]])))
@@ -116,11 +150,10 @@ def monthly_sales_from_changes(w):
     The totals of the old order lines are stored first and then follow the feed alone.
     """
     feed = silver_sales_changes.on(w)
-    old, _ = order_line_versions(w)
     state = w.delivered_state
     totals = MonthlySales(w.spark, f"{storage_root(w.spark, w.folder)}/derived/{state}/monthly_sales")
     if not totals.applied():
-        totals.apply("load", keyed_lines(w, old.withColumn("copies", F.lit(1).cast("long"))))
+        totals.apply("load", keyed_lines(w, order_line_versions(w).old.withColumn("copies", F.lit(1).cast("long"))))
     before = w.spark.read.parquet(totals.totals.data_path(totals.totals.versions()[0]))
     totals.apply("corrections", keyed_lines(w, feed.withColumn("copies", signed_copies()).drop("change")))
     earlier = before.select(F.col("month").alias("_month"), F.col("total_sales").alias("previous_sales"))

@@ -24,7 +24,7 @@ from strata.session import LOAD_TIME, storage_root
 from strata.sources import read_source
 from strata.sources.tables import LANDING_TABLES
 
-DERIVED_RULES = 3  # raise this when the rules of a stored derived table change, so that it is built anew
+DERIVED_RULES = 4  # raise this when the rules of a stored derived table change, so that it is built anew
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, load_time: _dt.datetime = LOAD_TIME):

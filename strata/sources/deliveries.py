@@ -79,7 +79,12 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", F.split(F.col("line"), ",", -1))
+    """``lines`` with ``_fields``, the text between the commas.
+
+    The fields come out of a generator of one row per line: a plain column would be put into every expression that
+    reads a field, and each line split again for each of them.
+    """
+    return lines.select("*", F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("_fields"))
 
 
 def reject_reason(table: str) -> Column:

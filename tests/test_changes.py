@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.operators import changes as ch
 from strata.plans import changes
 from strata.plans.sql import statement
+from strata.plans.warehouse import warehouse
 from tests.oracle import assert_matches
 
 COLUMNS = ["k", "p", "v"]
@@ -56,3 +57,25 @@ def test_totals_take_rows_back_and_ignore_a_feed_applied_before(spark, tmp_path)
     assert once == sorted(["(datetime.date(2024, 1, 1), 2, 2, 2, 10, 3)", "(None, 2, 1, 0, 6, 2)", "(datetime.date(2024, 3, 1), 1, 1, 1, 1, 1)"])
     totals.apply("feed", feed)
     assert found() == once and totals.applied() == ["load", "feed"]
+
+
+def test_shared_lines_are_stored_once_and_not_compared(spark, mid_dir, tmp_path, monkeypatch):
+    folder = tmp_path / "extracts"
+    folder.symlink_to(mid_dir)  # another path, so nothing is stored yet
+    compared = []
+    monkeypatch.setattr(changes, "table_changes", lambda old, new, *rest: compared.extend([old.count(), new.count()]) or ch.table_changes(old, new, *rest))
+    changes.silver_sales_changes(spark, str(folder))
+    w = warehouse(spark, str(folder))
+    shared = w.raw("crm_sales_details").count()
+    assert 0 < max(compared) < shared
+    versions = changes.order_line_versions(w)
+    assert [versions.old.count(), versions.new.count()] == [shared + n for n in compared]
+
+
+def test_feed_without_changes_keeps_the_totals(spark, tmp_path):
+    line = spark.sql("SELECT 'a' AS order_number, 1L AS customer_key, DATE'2024-01-05' AS order_date, 10 AS sales_amount, 1 AS quantity, 1L AS copies")
+    totals = changes.MonthlySales(spark, str(tmp_path))
+    totals.apply("load", line)
+    before = totals.totals.read().drop("sources").collect()
+    totals.apply("feed", line.filter("copies = 0"))
+    assert totals.totals.read().drop("sources").collect() == before and totals.applied() == ["load", "feed"]
